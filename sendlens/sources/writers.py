@@ -1,0 +1,26 @@
+"""Writers: full-refresh tables and month-partitioned tables updated month by month."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` as a whole (full refresh, never an append)."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_partitioned_months(df: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Write a table partitioned by ``month``.
+
+    Only the months present in ``df`` are replaced; other months' files stay,
+    which makes a month-by-month refresh an idempotent upsert. With
+    ``replace_all`` every month is replaced.
+    """
+    mode = "static" if replace_all else "dynamic"
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("month")
+        .parquet(path)
+    )
