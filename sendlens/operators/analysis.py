@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sendlens.functions import month_start, percent
 from sendlens.operators.audience import K
 
-_HAS_USER = F.col("user_id").isNotNull()
+def _has_user() -> F.Column:
+    return F.col("user_id").isNotNull()
 
 
 def account_delivery_stats(staged: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def campaign_click_funnel(rollup: DataFrame) -> DataFrame:
     """
     g = rollup.groupBy("month", "product", "campaign").agg(
         F.count("user_id").alias("sent"),
-        F.count_if(F.col("any_delivered") & _HAS_USER).alias("delivered"),
-        F.count_if(F.col("any_clicked") & _HAS_USER).alias("clicked"),
+        F.count_if(F.col("any_delivered") & _has_user()).alias("delivered"),
+        F.count_if(F.col("any_clicked") & _has_user()).alias("clicked"),
     )
     return g.select(
         "month", "product", "campaign", "sent", "delivered", "clicked",
@@ -54,7 +55,7 @@ def over_nudged_users(profile: DataFrame, threshold: int = 10) -> DataFrame:
 
     ``profile`` is the per-K totals with campaigns and active days.
     """
-    return profile.where(_HAS_USER & (F.col("nudges") > threshold)).select(
+    return profile.where(_has_user() & (F.col("nudges") > threshold)).select(
         *K, "nudges", "delivered_messages", "campaigns", "days"
     )
 
@@ -62,7 +63,7 @@ def over_nudged_users(profile: DataFrame, threshold: int = 10) -> DataFrame:
 def active_day_histogram(profile: DataFrame) -> DataFrame:
     """Per month and product: how many messaged users had each number of active days."""
     return (
-        profile.where(_HAS_USER)
+        profile.where(_has_user())
         .groupBy("month", "product", "days")
         .agg(F.count(F.lit(1)).alias("users"))
     )
@@ -71,7 +72,7 @@ def active_day_histogram(profile: DataFrame) -> DataFrame:
 def nudge_histogram(frequency: DataFrame) -> DataFrame:
     """Per month and product: how many users received each number of messages."""
     return (
-        frequency.where(_HAS_USER)
+        frequency.where(_has_user())
         .groupBy("month", "product", "nudges")
         .agg(F.count(F.lit(1)).alias("users"))
     )
@@ -80,7 +81,7 @@ def nudge_histogram(frequency: DataFrame) -> DataFrame:
 def recipient_summary(staged: DataFrame) -> DataFrame:
     """Per recipient over the whole log: volume, deliveries, months, campaigns, accounts, span."""
     return (
-        staged.where(_HAS_USER)
+        staged.where(_has_user())
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -106,7 +107,7 @@ def product_activity_summary(activity: DataFrame, nudged: DataFrame) -> DataFram
         .agg(F.count_distinct("activity_date").alias("days"))
     )
     flagged = per_user.join(
-        nudged.where(_HAS_USER).select(*K, F.lit(True).alias("messaged")), on=K, how="left"
+        nudged.where(_has_user()).select(*K, F.lit(True).alias("messaged")), on=K, how="left"
     )
     return flagged.groupBy("month", "product").agg(
         F.count(F.lit(1)).alias("active_users"),

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from sendlens import config as C
 from sendlens.functions import channel_cost, month_start, percent, platform_cost
 
-_KNOWN = F.col("product") != F.lit(C.UNKNOWN_PRODUCT)
-_HAS_USER = F.col("user_id").isNotNull()
+def _known() -> F.Column:
+    return F.col("product") != F.lit(C.UNKNOWN_PRODUCT)
+
+
+def _has_user() -> F.Column:
+    return F.col("user_id").isNotNull()
 
 
 def monthly_metrics(rows: DataFrame) -> DataFrame:
@@ -48,12 +52,12 @@ def funnel_by_product(per_user: DataFrame) -> DataFrame:
     NULL when that is 0.
     """
     g = (
-        per_user.where(_KNOWN)
+        per_user.where(_known())
         .groupBy("month", "product")
         .agg(
             F.count("user_id").alias("sent"),
-            F.count_if(F.col("any_delivered") & _HAS_USER).alias("delivered"),
-            F.count_if(F.col("any_clicked") & _HAS_USER).alias("clicked"),
+            F.count_if(F.col("any_delivered") & _has_user()).alias("delivered"),
+            F.count_if(F.col("any_clicked") & _has_user()).alias("clicked"),
         )
     )
     return g.select(
@@ -101,7 +105,7 @@ def campaign_perf(segmented: DataFrame) -> DataFrame:
             cells.append(F.sum(F.when(cond, msgs).otherwise(0)).alias(f"n_{short}_{f}"))
     g = segmented.groupBy("month", "product", "campaign").agg(
         F.count("user_id").alias("sent"),
-        F.count_if(F.col("any_delivered") & _HAS_USER).alias("delivered"),
+        F.count_if(F.col("any_delivered") & _has_user()).alias("delivered"),
         F.sum("clicks").cast("long").alias("clicks"),
         F.sum(msgs).alias("n_all"),
         *cells,
