@@ -8,7 +8,7 @@ are already unique per user, so no aggregate needs an ``Expand``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendlens import config as C
@@ -121,6 +121,29 @@ def campaign_perf(segmented: DataFrame) -> DataFrame:
     )
 
 
+def product_monthly_costs(rows: DataFrame) -> DataFrame:
+    """Per month and product: messages sent and delivered, channel cost and share of the month's deliveries.
+
+    Counts are messages, as in ``monthly_metrics``, and 'Unknown' is kept,
+    so the products of a month add up to its row there. The cost is priced
+    per product (exact decimal, rounded half away from zero), so rounded
+    product costs need not add up to the month's rounded cost.
+    """
+    g = rows.groupBy("month", "product").agg(
+        F.sum("messages").cast("long").alias("sent"),
+        F.sum("delivered_messages").cast("long").alias("delivered"),
+    )
+    month_delivered = F.sum("delivered").over(Window.partitionBy("month"))
+    return g.select(
+        "month",
+        "product",
+        "sent",
+        "delivered",
+        channel_cost("delivered").alias("channel_cost"),
+        percent("delivered", month_delivered).alias("delivered_share"),
+    )
+
+
 def monthly_sent_total(staged_messages: DataFrame) -> DataFrame:
     """Messages per calendar month of the log itself, before any product join."""
     return staged_messages.groupBy(month_start("dispatched_at").alias("month")).agg(

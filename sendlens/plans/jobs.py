@@ -291,6 +291,25 @@ def campaign_report_text(
     return reports.campaign_report_text(campaign_report(spark, source_dir, selection))
 
 
+def campaign_report_by_name(
+    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+) -> DataFrame:
+    """The campaign report with names merged by their trimmed, lower-cased form.
+
+    Exports spell one campaign several ways (case, surrounding spaces). Here
+    the facts take the normal form of the name before anything is counted,
+    so a user messaged under two spellings counts once per month and product.
+    """
+    facts = inputs.facts(spark, source_dir).withColumn("campaign", F.lower(F.trim("campaign")))
+    seg = audience.segmented_rollup(audience.user_campaign_rollup(facts), inputs.days(spark, source_dir))
+    return reports.campaign_report(marts.campaign_perf(seg), selection.months, selection.products)
+
+
+def product_monthly_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and product: messages, deliveries, channel cost and share of the month's deliveries."""
+    return marts.product_monthly_costs(inputs.message_rows(spark, source_dir))
+
+
 def funnel_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users reached per product and month against the previous calendar month."""
     return reports.funnel_month_over_month(funnel_by_product(spark, source_dir))
