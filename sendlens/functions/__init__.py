@@ -10,6 +10,7 @@ from sendlens.functions.columns import (
     exact_mean_tenths,
     frequency_band,
     lenient_int,
+    month_from_label,
     month_label,
     month_start,
     percent,
@@ -20,6 +21,7 @@ from sendlens.functions.columns import (
     strict_timestamp,
     text_count,
     text_dollars,
+    text_millions,
     text_percent,
     total_clicks,
 )
@@ -34,6 +36,7 @@ __all__ = [
     "exact_mean_tenths",
     "frequency_band",
     "lenient_int",
+    "month_from_label",
     "month_label",
     "month_start",
     "percent",
@@ -44,6 +47,7 @@ __all__ = [
     "strict_timestamp",
     "text_count",
     "text_dollars",
+    "text_millions",
     "text_percent",
     "total_clicks",
 ]

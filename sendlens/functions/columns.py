@@ -190,6 +190,16 @@ def month_label(month: Column | str, style: str = "short") -> Column:
     return F.date_format(_col(month), pattern)
 
 
+def month_from_label(label: Column | str) -> Column:
+    """The month a long label such as 'May 2025' names (first day); NULL when it names none."""
+    return F.try_to_date(_col(label), "MMM yyyy")
+
+
+def text_millions(n: Column | str) -> Column:
+    """A volume in millions with one decimal: 2475248 -> '2.5M'; NULL stays NULL."""
+    return F.concat(F.format_number(_col(n) / F.lit(1e6), 1), F.lit("M"))
+
+
 def text_count(n: Column | str) -> Column:
     """A whole number with comma thousands separators: 12345 -> '12,345'."""
     return F.format_number(_col(n), 0)

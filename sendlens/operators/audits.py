@@ -159,7 +159,7 @@ def activity_quality_profile(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         broadcast_if_small(products), per_row["product"] == products["mapped_product"], "left"
     )
     phone, product, n = F.col("user_phone"), F.col("product"), F.col("n")
-    odd_phone = phone.isNotNull() & ~phone.rlike(r"^\+[0-9]+$")
+    odd_phone = phone.isNotNull() & ~phone.rlike(r"^\+[0-9]+\z")
     unknown = product.isNotNull() & F.col("is_mapped").isNull()
     return per_row.groupBy(month_start("activity_date").alias("month")).agg(
         F.sum(n).alias("rows"),

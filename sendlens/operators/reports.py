@@ -24,6 +24,7 @@ from sendlens.functions import (
     platform_cost_float,
     text_count,
     text_dollars,
+    text_millions,
     text_percent,
 )
 from sendlens.operators.joins import broadcast_if_small
@@ -92,6 +93,18 @@ def monthly_overview(
     ).orderBy(F.asc_nulls_last("month"))
 
 
+def monthly_overview_text(overview: DataFrame) -> DataFrame:
+    """The monthly overview as chart labels: volumes in millions, costs in dollars; order is kept."""
+    return overview.select(
+        "month",
+        "label",
+        text_millions("delivered").alias("delivered"),
+        text_dollars("channel_cost").alias("channel_cost"),
+        text_dollars("platform_cost").alias("platform_cost"),
+        text_millions("sent_total").alias("sent_total"),
+    )
+
+
 # ---------------------------------------------------------------- pickers
 
 

@@ -235,6 +235,11 @@ def monthly_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def monthly_overview_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly overview as chart labels ('2.5M', '$1,234')."""
+    return reports.monthly_overview_text(monthly_overview(spark, source_dir))
+
+
 def available_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months a report user can choose, with long labels."""
     return reports.available_months(funnel_by_product(spark, source_dir))

@@ -132,3 +132,20 @@ def test_engagement_share_is_unrounded(spark):
     )
     rows = reports.engagement_report(mart, None, None).collect()
     assert [r.share_pct for r in rows] == [pytest.approx(100 / 3), None, pytest.approx(200 / 3)]
+
+
+def test_month_labels_round_trip(spark):
+    df = spark.createDataFrame([(dt.date(2025, 5, 1),), (None,)], "m date")
+    rows = df.select(SF.month_label("m", "long").alias("l")).select(
+        "l", SF.month_from_label("l").alias("back")
+    ).collect()
+    assert [(r.l, r.back) for r in rows] == [("May 2025", dt.date(2025, 5, 1)), (None, None)]
+    bad = spark.createDataFrame([("Mayo 2025",)], "l string").select(SF.month_from_label("l")).first()[0]
+    assert bad is None
+
+
+def test_overview_text(spark, tmp_path):
+    tables = golden.write_tables(spark, str(tmp_path))
+    rows = jobs.monthly_overview_text(spark, tables).collect()
+    assert tuple(rows[0])[1:] == ("Jan 25", "1.0M", "$10,328", "$11,570", "1.2M")
+    assert tuple(rows[-1])[2:] == ("0.0M", "$0", "$500", "0.0M")
