@@ -88,15 +88,24 @@ def write_tables(
     activity=ACTIVITY,
     overrides=OVERRIDES,
     totals=TOTALS,
+    typed_times: bool = False,
 ) -> str:
-    """Write the five input tables as ``<folder>/<name>.parquet``; returns ``folder``."""
-    spark.createDataFrame(message_rows(messages), MESSAGE_SCHEMA).write.parquet(f"{folder}/message_log.parquet")
+    """Write the five input tables as ``<folder>/<name>.parquet``; returns ``folder``.
+
+    With ``typed_times`` send and activity times are stored as timestamps
+    without zone, as real exports store them; otherwise send times are text.
+    """
+    msgs = spark.createDataFrame(message_rows(messages), MESSAGE_SCHEMA)
+    if typed_times:
+        msgs = msgs.withColumn("dispatched_at", msgs["dispatched_at"].cast("timestamp_ntz"))
+    msgs.write.parquet(f"{folder}/message_log.parquet")
     spark.createDataFrame(mapping, "business_id string, product string").write.parquet(
         f"{folder}/account_products.parquet"
     )
-    spark.createDataFrame(activity_rows(activity), "user_phone string, product string, activity_date date").write.parquet(
-        f"{folder}/user_activity.parquet"
-    )
+    acts = spark.createDataFrame(activity_rows(activity), "user_phone string, product string, activity_date date")
+    if typed_times:
+        acts = acts.withColumn("activity_date", acts["activity_date"].cast("timestamp_ntz"))
+    acts.write.parquet(f"{folder}/user_activity.parquet")
     spark.createDataFrame(overrides, "month date, delivered long").write.parquet(f"{folder}/delivery_overrides.parquet")
     if totals is not None:
         spark.createDataFrame(totals, "month date, total_sent long").write.parquet(f"{folder}/sent_totals.parquet")
