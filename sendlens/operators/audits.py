@@ -100,7 +100,13 @@ def unmapped_accounts(raw: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def account_product_conflicts(raw: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Accounts listed more than once in the mapping, and the fact rows the repeats add."""
+    """Accounts listed more than once in the mapping, and the fact rows the repeats add.
+
+    The conflicting accounts (a few mapping rows) are broadcast to the
+    message log; each matching message contributes 1 and each account a 0,
+    so one grouped sum gives every account's messages, 0 included, without
+    a second join. A NULL account is a value of its own.
+    """
     conflicts = (
         mapping.groupBy("business_id")
         .agg(
@@ -108,26 +114,24 @@ def account_product_conflicts(raw: DataFrame, mapping: DataFrame) -> DataFrame:
             F.array_sort(F.collect_set("product")).alias("products"),
         )
         .where(F.col("mapping_rows") >= 2)
+        .withColumnRenamed("business_id", "account")
     )
-    conflicts = broadcast_if_small(conflicts)
-    # Only messages of conflicting accounts are counted: the broadcast join
-    # drops all other rows before the aggregate's shuffle. NULL is a value.
-    keys = conflicts.select(F.col("business_id").alias("k"))
-    counted = (
-        raw.select("business_id")
-        .join(keys, raw["business_id"].eqNullSafe(keys["k"]), "inner")
-        .groupBy("k")
-        .agg(F.count(F.lit(1)).alias("messages"))
+    small = broadcast_if_small(conflicts)
+    matched = raw.select("business_id").join(
+        small, raw["business_id"].eqNullSafe(small["account"]), "inner"
     )
-    j = conflicts.join(counted, conflicts["business_id"].eqNullSafe(counted["k"]), "left")
-    messages = F.coalesce(F.col("messages"), F.lit(0)).cast("long")
-    return j.select(
-        conflicts["business_id"],
+    ones = matched.select("account", "mapping_rows", "products", F.lit(1).alias("n"))
+    zeros = conflicts.select("account", "mapping_rows", "products", F.lit(0).alias("n"))
+    g = ones.unionByName(zeros).groupBy("account", "mapping_rows", "products").agg(
+        F.sum("n").cast("long").alias("messages")
+    )
+    return g.select(
+        F.col("account").alias("business_id"),
         "mapping_rows",
         "products",
         F.size("products").cast("long").alias("distinct_products"),
-        messages.alias("messages"),
-        (messages * (F.col("mapping_rows") - 1)).alias("extra_facts"),
+        "messages",
+        (F.col("messages") * (F.col("mapping_rows") - 1)).alias("extra_facts"),
     )
 
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from sendlens.plans import build, jobs, reference_sql, reference_sql_names
+from sendlens.plans import build, jobs, reference_sql, reference_sql_names, snapshot
 from tests.compare import assert_same_rows, duck_rows
 
 ORDERED = {
     "monthly_overview",
+    "monthly_overview_text",
+    "campaign_report_text",
     "funnel_report",
     "engagement_report",
     "engagement_stack",
@@ -27,8 +29,15 @@ ORDERED = {
 FAILS_ON_ODD = {"monthly_overview", "delivery_reconciliation"}
 
 
+FAILS_ON_ODD |= {"monthly_overview_text", "dashboard_snapshot"}
+
+
 def _query(name):
-    return getattr(build, name, None) if name.startswith("stage_") else getattr(jobs, name)
+    if name == "dashboard_snapshot":
+        return snapshot.dashboard_snapshot
+    if name.startswith("stage_") or name == "build_campaign_marts":
+        return getattr(build, name)
+    return getattr(jobs, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
