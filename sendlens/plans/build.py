@@ -91,15 +91,17 @@ def build_marts(
     root, which cuts the lineage (a lost executor recomputes from it, not
     from the raw logs) and lets all four marts read it instead of the raw
     logs. Each mart replaces its previous output as a whole, so a rerun
-    after a stop at any point leaves the same marts. The scratch folder is
-    removed at the end.
+    after a stop at any point leaves the same marts. Marts are partitioned
+    by month, the layout :class:`~sendlens.plans.refresh.MonthRefresher`
+    keeps current, so report month filters prune whole partitions. The
+    scratch folder is removed at the end.
     """
     scratch = workspace.new_work_dir(spark, "build-scratch")
     try:
         writers.write_table(segmented_inputs(messages_raw, mapping, activity_raw), scratch)
         segmented = spark.read.parquet(scratch)
         for name, df in compute_marts(segmented).items():
-            writers.write_table(df.select(*schemas.MART_SCHEMAS[name].fieldNames()), f"{marts_dir}/{name}")
+            writers.write_marts_table(df.select(*schemas.MART_SCHEMAS[name].fieldNames()), f"{marts_dir}/{name}")
     finally:
         workspace.remove_own_dir(spark, scratch)
     return row_counts(spark, marts_dir)

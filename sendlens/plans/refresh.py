@@ -51,8 +51,12 @@ _LANDED = {
 class MonthRefresher:
     """Lands batches and recomputes the touched months of the chosen outputs.
 
-    ``state_dir`` (on shared storage) holds the landed rows, the outputs
-    (``<state_dir>/outputs/<name>``) and the mapping fingerprint.
+    ``state_dir`` (on shared storage) holds the landed rows and the mapping
+    fingerprint. Outputs live in ``outputs_dir`` (default
+    ``<state_dir>/outputs``) as ``<outputs_dir>/<name>``, partitioned by
+    month: the layout the full build writes, so reports read either. A
+    month is always recomputed from the rows landed here, so the landing
+    must have received every batch of a month for its outputs to be whole.
     """
 
     def __init__(
@@ -61,9 +65,11 @@ class MonthRefresher:
         state_dir: str,
         mapping: DataFrame,
         outputs: Iterable[str] = schemas.MART_NAMES,
+        outputs_dir: str | None = None,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.outputs_dir = (outputs_dir or f"{self.state_dir}/outputs").rstrip("/")
         self.mapping = mapping.select("business_id", "product")
         self.outputs = tuple(outputs)
         unknown = set(self.outputs) - set(OUTPUT_SCHEMAS)
@@ -76,7 +82,7 @@ class MonthRefresher:
         return f"{self.state_dir}/landing/{kind}"
 
     def output_path(self, name: str) -> str:
-        return f"{self.state_dir}/outputs/{name}"
+        return f"{self.outputs_dir}/{name}"
 
     def read_output(self, name: str) -> DataFrame:
         schema = OUTPUT_SCHEMAS[name]
@@ -159,7 +165,10 @@ class MonthRefresher:
     def refresh(self, months=None) -> None:
         """Replace the given months (None: everything) of every output."""
         for name, df in self.compute(months).items():
-            writers.write_partitioned_months(df, self.output_path(name), replace_all=months is None)
+            if name in _MART_SET:
+                writers.write_marts_table(df, self.output_path(name), replace_all=months is None)
+            else:
+                writers.write_partitioned_months(df, self.output_path(name), replace_all=months is None)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch of the tagged union of both logs and refresh what it touched."""

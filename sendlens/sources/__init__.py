@@ -13,7 +13,7 @@ from sendlens.sources.readers import (
 )
 from sendlens.sources.schemas import require_columns
 from sendlens.sources.workspace import new_work_dir, remove_own_dir, work_root
-from sendlens.sources.writers import write_partitioned_months, write_table
+from sendlens.sources.writers import write_marts_table, write_partitioned_months, write_table
 
 __all__ = [
     "new_work_dir",
@@ -29,6 +29,7 @@ __all__ = [
     "require_columns",
     "scan_partitioned_messages",
     "work_root",
+    "write_marts_table",
     "write_partitioned_months",
     "write_table",
 ]

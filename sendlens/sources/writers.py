@@ -24,3 +24,12 @@ def write_partitioned_months(df: DataFrame, path: str, replace_all: bool = False
         .partitionBy("month")
         .parquet(path)
     )
+
+
+def write_marts_table(df: DataFrame, path: str, replace_all: bool = True) -> None:
+    """Write a small summary table partitioned by ``month``, one file per month.
+
+    Summary tables hold a few rows per month and key, so gathering each month
+    into one task is cheap and avoids a file per task and month.
+    """
+    write_partitioned_months(df.repartition("month"), path, replace_all=replace_all)

@@ -47,8 +47,9 @@ def test_report_filters_reach_the_mart_scan(spark, data_root, tmp_path):
     build.build_campaign_marts(spark, f"{data_root}/sf0.001", marts)
     sel = C.STANDARD_SELECTION
     text = plan(reports.campaign_report(readers.read_mart(spark, marts, "campaign_perf"), sel.months, sel.products))
+    pruned = [line for line in text.splitlines() if "PartitionFilters" in line][0]
     pushed = [line for line in text.splitlines() if "PushedFilters" in line][0]
-    assert "In(month" in pushed and "In(product" in pushed
+    assert "month" in pruned and "In(product" in pushed
 
 
 def test_distinct_counts_need_no_expand(spark, data_root):
