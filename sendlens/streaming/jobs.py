@@ -7,7 +7,8 @@ a stop and restart at any point neither loses nor repeats a row.
 
 Small outputs (one row per month, export date or month and product) are
 kept as Structured Streaming aggregations in the state store and rewritten
-whole on each trigger. Outputs keyed by user, or whose rows move between
+whole on each trigger; the exact funnel keeps one state row per user, stage,
+month and product and adds each trigger's newly seen users. Outputs keyed by user, or whose rows move between
 bands as rows arrive, are maintained by :class:`MonthRefresher`, which lands
 each micro-batch and recomputes only the months it touched.
 
@@ -136,6 +137,9 @@ def _funnel_from_stage_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+_STAGE_COUNTS = "month date, product string, stage string, users long"
+
+
 def funnel_stream(
     spark: SparkSession,
     messages_dir: str,
@@ -143,15 +147,23 @@ def funnel_stream(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    increments_dir: str | None = None,
 ) -> StreamingQuery:
     """Keep funnel_by_product current with exact distinct counts.
 
     Each fact becomes one row per funnel stage it reaches (messaged, reached,
-    clicked). Streaming deduplication keeps one row per month, product, user
-    and stage in the state store, and a count per month, product and stage
-    over the deduplicated rows is exact. A NULL user keeps its group present
-    but is not counted.
+    clicked). A streaming aggregation keyed by month, product, stage and user
+    keeps, in the state store, the trigger time at which each key was first
+    and last seen; like any aggregation it combines rows map-side before its
+    shuffle, so a hot user or account moves one row per task, not its rows.
+    In update mode a trigger emits only the keys it touched, and a key is new
+    exactly when it was first seen in this trigger. Each trigger's new users
+    per month, product and stage are written as that trigger's increment
+    (replacing an earlier copy, so a replayed trigger counts once), and the
+    funnel is re-derived from the sum of all increments. A NULL user keeps
+    its group present but is not counted.
     """
+    increments = (increments_dir or f"{output_dir.rstrip('/')}_increments").rstrip("/")
     facts = staging.message_facts(
         staging.stage_messages(sources.message_stream(spark, messages_dir)), mapping
     )
@@ -160,16 +172,31 @@ def funnel_stream(
         F.when(F.col("delivered"), F.lit("delivered")),
         F.when(clicked_flag("clicks"), F.lit("clicked")),
     )
-    per_stage = (
+    seen = (
         facts.where(F.col("product") != F.lit(C.UNKNOWN_PRODUCT))
         .select("month", "product", "user_id", F.explode(stages).alias("stage"))
         .where(F.col("stage").isNotNull())
-        .dropDuplicates(["month", "product", "user_id", "stage"])
-    )
-    counts = per_stage.groupBy("month", "product", "stage").agg(F.count("user_id").alias("users"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
-        _overwrite_each_trigger(_funnel_from_stage_counts, output_dir)
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("month", "product", "stage", "user_id")
+        .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
     )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = (
+            batch.where(F.col("first_seen") == F.col("last_seen"))
+            .groupBy("month", "product", "stage")
+            .agg(F.count("user_id").alias("users"))
+        )
+        writers.write_table(new, f"{increments}/batch_id={int(batch_id)}")
+        totals = (
+            spark.read.schema(_STAGE_COUNTS)
+            .parquet(increments)
+            .groupBy("month", "product", "stage")
+            .agg(F.sum("users").alias("users"))
+        )
+        writers.write_table(_funnel_from_stage_counts(totals), output_dir)
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(handle)
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
 
 
