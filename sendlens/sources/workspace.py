@@ -8,18 +8,27 @@ the cluster names for them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster an unset folder is an error: a machine-local folder would
+    not be visible to the executors. A local-mode session (one machine)
+    without the setting gets a fresh temporary folder as its checkpoint
+    directory.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for work files")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for work files")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sendlens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
