@@ -6,7 +6,9 @@ from sendlens.functions.columns import (
     channel_cost,
     channel_cost_float,
     clicked_flag,
+    day_bit,
     delivered_flag,
+    distinct_days_in_month,
     exact_mean_tenths,
     frequency_band,
     lenient_int,
@@ -32,7 +34,9 @@ __all__ = [
     "channel_cost",
     "channel_cost_float",
     "clicked_flag",
+    "day_bit",
     "delivered_flag",
+    "distinct_days_in_month",
     "exact_mean_tenths",
     "frequency_band",
     "lenient_int",

@@ -67,6 +67,22 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
+def day_bit(day: Column | str) -> Column:
+    """A 64-bit value with only the bit of the date's day of month set (day 1 -> bit 0)."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(_col(day)) - 1)
+
+
+def distinct_days_in_month(day: Column | str) -> Column:
+    """Aggregate: the number of distinct dates in a group whose dates share one month.
+
+    The dates are OR-ed into a 31-bit day-of-month mask and its set bits are
+    counted. This is exact when the grouping key fixes the month, and unlike
+    a distinct count it is one fixed-width aggregate that combines map-side
+    and needs one shuffle. A group without dates gives 0.
+    """
+    return F.coalesce(F.bit_count(F.bit_or(day_bit(day))), F.lit(0)).cast("long")
+
+
 # ---------------------------------------------------------------- flags
 
 

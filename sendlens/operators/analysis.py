@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendlens.functions import month_start, percent
+from sendlens.functions import distinct_days_in_month, month_start, percent
 from sendlens.operators.audience import K
 
 def _has_user() -> F.Column:
@@ -104,7 +104,7 @@ def product_activity_summary(activity: DataFrame, nudged: DataFrame) -> DataFram
     per_user = (
         activity.where(F.col("user_id").isNotNull() & F.col("product").isNotNull())
         .groupBy(*K)
-        .agg(F.count_distinct("activity_date").alias("days"))
+        .agg(distinct_days_in_month("activity_date").alias("days"))
     )
     flagged = per_user.join(
         nudged.where(_has_user()).select(*K, F.lit(True).alias("messaged")), on=K, how="left"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendlens.functions import activity_band, clicked_flag, frequency_band
+from sendlens.functions import activity_band, clicked_flag, distinct_days_in_month, frequency_band
 
 K = ["user_id", "month", "product"]
 
@@ -38,11 +38,12 @@ def active_days(activity: DataFrame) -> DataFrame:
     """Distinct activity days per (user_id, month, product) of the staged activity log.
 
     Repeated rows and several records on one day count once. NULL keys form
-    their own groups. The distinct count is planned as a two-level
-    aggregation on (K, day), so a user with many records is pre-aggregated
-    on the map side.
+    their own groups. Because K contains the month, the distinct days are the
+    set bits of a day-of-month mask: one fixed-width aggregate that combines
+    map-side (a user with many records moves one row per task) and needs a
+    single shuffle, where a distinct count would need two.
     """
-    return activity.groupBy(*K).agg(F.count_distinct("activity_date").alias("days"))
+    return activity.groupBy(*K).agg(distinct_days_in_month("activity_date").alias("days"))
 
 
 def user_month_totals(rows: DataFrame, with_campaigns: bool = False) -> DataFrame:
