@@ -26,7 +26,7 @@ MESSAGE_COLUMNS = [
 _COUNTERS = ("button_responses", "link_clicks")
 
 
-def _lag_days(raw: DataFrame) -> F.Column:
+def _lag_days() -> F.Column:
     return F.datediff(F.col("dispatch_date"), F.to_date(F.col("dispatched_at")))
 
 
@@ -45,7 +45,7 @@ def message_quality_profile(raw: DataFrame) -> DataFrame:
         F.count(F.col("delivered")).alias("receipts"),
         F.count_if(_bad_counter("button_responses")).alias("bad_buttons"),
         F.count_if(_bad_counter("link_clicks")).alias("bad_links"),
-        F.max(_lag_days(raw)).cast("int").alias("max_lag_days"),
+        F.max(_lag_days()).cast("int").alias("max_lag_days"),
     )
 
 
@@ -142,7 +142,7 @@ def late_dispatch_summary(raw: DataFrame) -> DataFrame:
         month_start("dispatched_at").alias("send_month"),
     ).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.max(_lag_days(raw)).cast("int").alias("max_lag_days"),
+        F.max(_lag_days()).cast("int").alias("max_lag_days"),
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sendlens import config as C
 from sendlens.functions import (
-    activity_label,
     channel_cost,
     channel_cost_float,
     exact_mean_tenths,

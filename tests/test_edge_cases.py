@@ -149,3 +149,13 @@ def test_overview_text(spark, tmp_path):
     rows = jobs.monthly_overview_text(spark, tables).collect()
     assert tuple(rows[0])[1:] == ("Jan 25", "1.0M", "$10,328", "$11,570", "1.2M")
     assert tuple(rows[-1])[2:] == ("0.0M", "$0", "$500", "0.0M")
+
+
+def test_band_labels(spark):
+    df = spark.createDataFrame([("0",), ("1-10",), (">10",), ("other",)], "b string")
+    assert [r.l for r in df.select(SF.activity_label("b").alias("l")).collect()] == [
+        "Inactive (0 Days)",
+        "Active (1-10 Days)",
+        "Highly Active (>10 Days)",
+        None,
+    ]
