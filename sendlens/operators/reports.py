@@ -315,6 +315,25 @@ def campaign_report_text(report: DataFrame) -> DataFrame:
     )
 
 
+def funnel_report_text(report: DataFrame) -> DataFrame:
+    """The funnel report as display text ('1,234', '66.7%'); order is kept."""
+    return report.select(
+        "product",
+        text_count("sent").alias("sent"),
+        text_count("delivered").alias("delivered"),
+        text_percent("delivery_rate").alias("delivery_rate"),
+    )
+
+
+def engagement_report_text(report: DataFrame) -> DataFrame:
+    """The engagement table as display text: counts with separators, shares with one decimal."""
+    return report.select(
+        "band",
+        *[text_count(c).alias(c) for c in ("low_freq", "med_freq", "high_freq", "total")],
+        text_percent("share_pct").alias("share_pct"),
+    )
+
+
 # ---------------------------------------------------------------- trends
 
 

@@ -266,6 +266,20 @@ def engagement_report(
     )
 
 
+def funnel_report_text(
+    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+) -> DataFrame:
+    """The funnel report as display text."""
+    return reports.funnel_report_text(funnel_report(spark, source_dir, selection))
+
+
+def engagement_report_text(
+    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+) -> DataFrame:
+    """The engagement table as display text."""
+    return reports.engagement_report_text(engagement_report(spark, source_dir, selection))
+
+
 def engagement_stack(
     spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
 ) -> DataFrame:

@@ -167,3 +167,11 @@ def test_funnel_month_over_month(spark, tables):
             ("Beta", JUL, 1, None, None),
         ],
     )
+
+
+def test_report_texts(spark, tables):
+    funnel = [tuple(r) for r in jobs.funnel_report_text(spark, tables, JAN_FEB).collect()]
+    assert funnel == [("Alpha", "6", "4", "66.7%"), ("Beta", "1", "1", "100.0%"), ("Total", "7", "5", "71.4%")]
+    eng = [tuple(r) for r in jobs.engagement_report_text(spark, tables, JAN_FEB).collect()]
+    assert eng[0] == ("Inactive (0 Days)", "3", "0", "1", "4", "50.0%")
+    assert eng[2][-1] == "12.5%"

@@ -15,6 +15,8 @@ ORDERED = {
     "monthly_overview",
     "monthly_overview_text",
     "campaign_report_text",
+    "funnel_report_text",
+    "engagement_report_text",
     "funnel_report",
     "engagement_report",
     "engagement_stack",
