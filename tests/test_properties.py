@@ -43,9 +43,11 @@ ACTIVITY = st.lists(
     max_size=25,
 )
 
+# Derandomized: every run checks the same generated examples, so results are reproducible.
 SETTINGS = settings(
     max_examples=4,
     deadline=None,
+    derandomize=True,
     suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
 )
 
