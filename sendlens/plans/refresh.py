@@ -72,6 +72,7 @@ class MonthRefresher:
         self.outputs_dir = (outputs_dir or f"{self.state_dir}/outputs").rstrip("/")
         self.mapping = mapping.select("business_id", "product")
         self.outputs = tuple(outputs)
+        self.query = None
         unknown = set(self.outputs) - set(OUTPUT_SCHEMAS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")

@@ -216,12 +216,14 @@ def refreshed_outputs_stream(
 
     Both logs arrive as one tagged stream; each micro-batch is landed and its
     months recomputed (see :class:`MonthRefresher`). Progress is checkpointed
-    under ``state_dir``.
+    under ``state_dir``. The returned refresher reads the outputs; its
+    ``query`` attribute is the streaming query.
     """
     refresher = MonthRefresher(spark, state_dir, mapping, outputs)
     msgs = sources.message_stream(spark, messages_dir) if messages_dir else None
     acts = sources.activity_stream(spark, activity_dir) if activity_dir else None
     union = sources.tagged_union(msgs, acts)
     writer = union.writeStream.foreachBatch(batch_handler(refresher))
-    _run(_start(writer, f"{state_dir}/checkpoint", available_now), available_now)
+    # The running query stays reachable (to await or stop it) as ``refresher.query``.
+    refresher.query = _run(_start(writer, f"{state_dir}/checkpoint", available_now), available_now)
     return refresher
