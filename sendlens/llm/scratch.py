@@ -23,7 +23,7 @@ class Scratch:
         """Write ``df`` as Parquet and return the stored table."""
         self._count += 1
         path = f"{self.root}/t{self._count}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.scratch_path = path
         return stored

@@ -7,7 +7,7 @@ numpy can decode a file with table lookups. A file is laid out as follows (littl
 
     magic "RANKIDS1" | documents int64 | ids int64
     doc_ids int64[documents] | ids per document int64[documents]
-    control uint8[ceil(ids / 4)] | data bytes
+    control uint8[sum of ceil(ids / 4) over the documents] | data bytes
 
 Beside the files, ``manifest`` (Parquet) names them with the number of ids before each, and
 ``ranks`` (Parquet) gives the id of each rank. A file counts only if the manifest names it, so
@@ -117,20 +117,26 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of non-negative 32-bit numbers."""
+def pack(ranks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control and data bytes of each document's numbers, both with edges between documents.
+
+    ``counts`` says how many of the numbers each document has; each begins a new control byte.
+    """
     ranks = ranks.astype("<u4")
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[: len(ranks)] = extra
-    codes = codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)
-    used = np.arange(4) <= extra[:, None]
-    return np.bitwise_or.reduce(codes, axis=1).astype(np.uint8).tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    control_edges = np.concatenate([[0], np.cumsum(-(-counts // 4))])
+    codes = np.zeros(control_edges[-1] * 4, np.uint8)
+    codes[_ranges(control_edges[:-1] * 4, counts)] = extra
+    control = np.bitwise_or.reduce(codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1).astype(np.uint8)
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    ends = np.concatenate([[0], np.cumsum(extra + 1, dtype=np.int64)])
+    return control, control_edges, data, ends[np.concatenate([[0], np.cumsum(counts)])]
 
 
-def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
+def unpack(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers that ``pack`` wrote."""
-    lengths = _BYTES[control].reshape(-1)[:count]
+    held = -(-counts // 4)
+    lengths = _BYTES[control].reshape(-1)[_ranges((np.cumsum(held) - held) * 4, counts)]
     starts = np.cumsum(lengths, dtype=np.int64) - lengths
     out = data[starts].astype(np.uint32)
     for k in range(1, 4):
@@ -139,12 +145,17 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
+def _binary(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value between each two edges."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
+
+
 def _store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
 
 
-def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def _encoded(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
     """doc_id, the ids as bytes, and their number; the end id closes each document."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +163,8 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for batch in batches:
             for first, ids, counts in encoder.encode(batch.column("text")):
                 ends = np.cumsum(counts)
-                ids = np.insert(ids, ends, end_id).astype("<u4")
-                edges = np.concatenate([[0], (ends + np.arange(1, len(ends) + 1)) * 4]).astype(np.int32)
-                held = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+                ids = np.insert(ids, ends, end_id).astype(kind)
+                held = _binary(ids, np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * ids.itemsize)
                 doc_ids = batch.column("doc_id").slice(first, len(counts))
                 yield pa.RecordBatch.from_arrays([doc_ids, held, pa.array(counts + 1)], ["doc_id", "ids", "n"])
 
@@ -162,17 +172,6 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return narrow.mapInArrow(encode, "doc_id long, ids binary, n long")
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        data = b"".join(batch.column("ids").to_pylist())
-        counts = np.bincount(np.frombuffer(data, "<u4"), minlength=len(total))
-        counts[: len(total)] += total
-        total = counts
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> None:
     """Encode every document and write the files, the manifest and the ranks to ``path``.
 
@@ -182,8 +181,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "tokens")
-    encoded = scratch.write(_encoded(docs, tokenizer, end_id))
-    counts = encoded.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    kind = "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+    encoded = scratch.write(_encoded(docs, tokenizer, end_id, kind))
+
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            counts = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(total))
+            counts[: len(total)] += total
+            total = counts
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+
+    counts = encoded.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # One row per id of the vocabulary at most.
     ranked = [(r.id, r.n) for r in counts.orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame([(k, i) for k, (i, _) in enumerate(ranked)], "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
@@ -192,23 +202,25 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     shared = spark.sparkContext.broadcast(ranks)
     files = max(1, -(-sum(n for _, n in ranked) // IDS_PER_FILE))
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, 500):
+                some = batch.slice(row, 500)
+                ids = np.frombuffer(b"".join(some.column("ids").to_pylist()), kind)
+                control, control_edges, data, data_edges = pack(shared.value[ids], some.column("n").to_numpy())
+                columns = [some.column("doc_id"), some.column("n"), _binary(control, control_edges), _binary(data, data_edges)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "control", "data"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        doc_ids, counts, controls, parts, open_ranks = [], [], [], [], np.zeros(0, np.uint32)
+        doc_ids, counts, controls, parts = [], [], [], []
         for batch in batches:
-            for row in range(0, batch.num_rows, 500):
-                some = batch.slice(row, 500)
-                ids = np.frombuffer(b"".join(some.column("ids").to_pylist()), "<u4")
-                open_ranks = np.concatenate([open_ranks, shared.value[ids]])
-                whole = len(open_ranks) // 4 * 4
-                control, data = pack(open_ranks[:whole])
-                controls.append(control), parts.append(data)
-                open_ranks = open_ranks[whole:]
-                doc_ids.append(some.column("doc_id")), counts.append(some.column("n").to_numpy())
+            doc_ids.append(batch.column("doc_id")), counts.append(batch.column("n").to_numpy())
+            controls.append(b"".join(batch.column("control").to_pylist()))
+            parts.append(b"".join(batch.column("data").to_pylist()))
         if not doc_ids:
             return
-        control, data = pack(open_ranks)
         lengths = np.concatenate(counts).astype("<i8")
         keys = pa.chunked_array(doc_ids)
         # The smallest long stands for a null id.
@@ -217,11 +229,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
         store, folder = _store(path)
         with store.open_output_stream(f"{folder}/{name}") as out:
             out.write(MAGIC + np.array([len(keys), lengths.sum()], "<i8").tobytes() + keys.tobytes() + lengths.tobytes())
-            for chunk in [*controls, control, *parts, data]:
+            for chunk in [*controls, *parts]:
                 out.write(chunk)
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [name], "n": [int(lengths.sum())]})
 
-    ordered = encoded.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("ids"))
+    packed = encoded.mapInArrow(compress, "doc_id long, n long, control binary, data binary")
+    ordered = packed.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("control", "data"))
     written = scratch.write(ordered.mapInArrow(write, "part long, file string, n long"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     manifest = written.select("part", "file", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
@@ -235,11 +248,11 @@ def read_token_file(store: fs.FileSystem, path: str, id_of_rank: np.ndarray) ->
         raw = np.frombuffer(source.read(), np.uint8)
     if raw[:8].tobytes() != MAGIC:
         raise ValueError(f"{path} is not a token file")
-    docs, count = np.frombuffer(raw, "<i8", 2, 8).tolist()
+    docs, _ = np.frombuffer(raw, "<i8", 2, 8).tolist()
     doc_ids, lengths = np.frombuffer(raw, "<i8", 2 * docs, 24).reshape(2, docs)
     control = 24 + 16 * docs
-    data = control + -(-count // 4)
-    return doc_ids, lengths, id_of_rank[unpack(raw[control:data], raw[data:], count)]
+    data = control + int((-(-lengths // 4)).sum())
+    return doc_ids, lengths, id_of_rank[unpack(raw[control:data], raw[data:], lengths)]
 
 
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
