@@ -136,8 +136,8 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     and link with nothing; rows that share a ``doc_id`` count as one document; rows with a null
     ``doc_id`` keep their size and have no ``id`` of their own.
 
-    Shingles that bring together more than ``list_size`` sets give no pairs. The sets they connect
-    are compared in place instead, in parts of ``part_rows``, and only edges come out.
+    Shingles that bring together more than ``list_size`` sets of about one size give no pairs, only
+    connections. Connected sets are compared in place, in parts of ``part_rows``, and only edges come out.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-texts")
@@ -157,18 +157,32 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     weights = postings.groupBy("shingle").agg(F.sum("sets").alias("weight"), F.min("group").alias("least")).where("weight > 1")
     postings = scratch.write(postings.join(weights, "shingle"))
 
-    # Groups in long lists: connected first, then compared within each component.
-    crowded = connected_components(postings.where(F.col("weight") > list_size).select(F.col("group").alias("a"), F.col("least").alias("b")))
-    alone = postings.where((F.col("weight") > list_size) & (F.col("group") == F.col("least"))).select(F.col("group").alias("id"), F.col("group").alias("component_id"))
-    crowded = scratch.write(crowded.union(alone).groupBy("id").agg(F.min("component_id").alias("crowd")).withColumnRenamed("id", "group"))
+    # Similar sets have similar sizes, so long lists are cut by size. A set also joins the next
+    # size class; two similar ones then meet in the larger of their classes.
+    step = np.log(100 / percent) + 1e-6
+    postings = postings.withColumn("size", F.floor(F.log("n") / F.lit(float(step))))
+    short = postings.where(F.col("weight") <= list_size).withColumn("class", F.lit(-1).cast("long"))
+    long = postings.where(F.col("weight") > list_size).withColumn("class", F.explode(F.array("size", F.col("size") + 1)))
+    slot = ["shingle", "class"]
+    cut = long.groupBy(*slot).agg(F.sum("sets").alias("weight"), F.min("group").alias("least")).where("weight > 1")
+    long = scratch.write(long.drop("weight", "least").join(cut, slot))
+    columns = [*slot, "group", "n", "sets", "size"]
+    short = short.select(columns).union(long.where(F.col("weight") <= list_size).select(columns))
+
+    # Groups in lists that are still long: connected first, then compared within each component.
+    crowded = long.where(F.col("weight") > list_size).select(F.col("group").alias("a"), F.col("least").alias("b"))
+    alone = crowded.where("a = b").select(F.col("a").alias("id"), F.col("a").alias("component_id"))
+    crowded = connected_components(crowded).union(alone)
+    crowded = scratch.write(crowded.groupBy("id").agg(F.min("component_id").alias("crowd")).withColumnRenamed("id", "group"))
 
     # Other pairs of groups: enough of their prefixes must be the same.
-    short = postings.where(F.col("weight") <= list_size).join(crowded, "group", "left").select("shingle", "group", "n", "sets", "crowd")
-    other = short.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("group", "n", "sets", "crowd")])
+    short = short.join(crowded, "group", "left").select(*columns, "crowd")
+    other = short.select(*slot, *[F.col(c).alias(f"{c}2") for c in ("group", "n", "sets", "size", "crowd")])
     meet = (F.col("group") < F.col("group2")) | ((F.col("group") == F.col("group2")) & (F.col("sets") > 1))
     fits = (F.col("n") * 100 >= F.col("n2") * percent) & (F.col("n2") * 100 >= F.col("n") * percent)
     apart = F.coalesce(F.col("crowd") != F.col("crowd2"), F.lit(True))
-    pairs = short.join(other, "shingle").where(meet & fits & apart).groupBy("group", "group2", "n", "n2").agg(F.count("*").alias("shared"))
+    once = (F.col("class") < 0) | (F.col("class") == F.greatest("size", "size2"))
+    pairs = short.join(other, slot).where(meet & fits & apart & once).groupBy("group", "group2", "n", "n2").agg(F.count("*").alias("shared"))
     overlap = F.ceil((F.col("n") + F.col("n2")) * percent / (100 + percent) - 1e-9)
     needed = F.least(*[overlap - F.ceil(F.col(n) * percent / 100 - 1e-9) + 1 for n in ("n", "n2")])
     pairs = pairs.where(F.col("shared") >= needed).select("group", "group2")
@@ -180,19 +194,12 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     pairs = scratch.write(pairs.select("a", "b"))
     crowds = scratch.write(held.join(crowded, "group").select("id", "crowd"))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("id")).distinct()
-    keys = scratch.write(_sets_of(docs, scratch.write(ids), sets))
+    # Each set travels once, to the component that its possible partners form.
+    possible = pairs.union(crowds.select(F.col("id").alias("a"), F.col("crowd").alias("b")))
+    crowds = connected_components(possible).union(crowds.select("id", F.col("id").alias("component_id")))
+    crowds = scratch.write(crowds.groupBy("id").agg(F.min("component_id").alias("crowd")))
 
-    def compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                linked.append(bool(sets.similar(len(x), len(y), len(np.intersect1d(x, y, assume_unique=True)))))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    full = pairs.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("x")), "a").join(keys.select(F.col("id").alias("b"), F.col("keys").alias("y")), "b")
-    close = full.select("a", "b", "x", "y").mapInArrow(compare_pairs, "a long, b long")
+    keys = scratch.write(_sets_of(docs, crowds.select("id"), sets)).hint("merge")  # sets are far larger than their row count suggests
 
     def compare_crowd(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id")
@@ -203,7 +210,7 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     dealt = crowds.join(parts, "crowd").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     dealt = dealt.select("id", "crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     inside = dealt.join(keys, "id").groupBy("crowd", "low", "high").applyInPandas(compare_crowd, "a long, b long").where("a <> b")
-    return members, scratch.write(close.union(inside).union(repeated))
+    return members, scratch.write(inside.union(repeated))
 
 
 def connect_sets(held: list[bytes], sets: ShingleSets) -> np.ndarray:

@@ -86,7 +86,7 @@ class Matcher:
             for node, edits in list(best.items()):  # a letter of the term may be missing
                 if edits == 0:
                     for child in children[node].values():
-                        best.setdefault(child, 1)
+                        best[child] = min(best.get(child, 1), 1)
             return tuple(sorted((n, e) for n, e in best.items() if e == 0 or e == 1 and n in lenient))
 
         first = state([(0, 0)])
