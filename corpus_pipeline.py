@@ -31,9 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row, or a whole shorter item, of the benchmark."""
-    index = Scratch(spark, "passages").write(build_index(docs))
+    scratch = Scratch(spark, "passages")
+    index = scratch.write(build_index(docs))
     phrases = benchmark_phrases(read_table(spark, source_dir, "benchmark"))
-    hits = search_index(index, phrases).where("n_hit > 0").select("doc_id").distinct()
+    hits = scratch.write(search_index(index, phrases).where("n_hit > 0").select("doc_id").distinct())
+    scratch.keep_only(hits)
     return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
 
 

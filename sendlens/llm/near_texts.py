@@ -210,7 +210,9 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     dealt = crowds.join(parts, "crowd").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     dealt = dealt.select("id", "crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     inside = dealt.join(keys, "id").groupBy("crowd", "low", "high").applyInPandas(compare_crowd, "a long, b long").where("a <> b")
-    return members, scratch.write(inside.union(repeated))
+    members, edges = scratch.write(members), scratch.write(inside.union(repeated))
+    scratch.keep_only(members, edges)
+    return members, edges
 
 
 def connect_sets(held: list[bytes], sets: ShingleSets) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from sendlens.sources.workspace import new_work_dir, remove_own_dir
@@ -17,12 +19,13 @@ class Scratch:
     def __init__(self, spark, purpose: str):
         self.spark = spark
         self.root = new_work_dir(spark, purpose)
-        self._count = 0
+        self._numbers = count()
+        self._paths: list[str] = []
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet and return the stored table."""
-        self._count += 1
-        path = f"{self.root}/t{self._count}"
+        path = f"{self.root}/t{next(self._numbers)}"
+        self._paths.append(path)
         df.write.option("compression", "zstd").parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.scratch_path = path
@@ -30,3 +33,9 @@ class Scratch:
 
     def drop(self, stored: DataFrame) -> None:
         remove_own_dir(self.spark, stored.scratch_path)
+
+    def keep_only(self, *stored: DataFrame) -> None:
+        """Delete this run's other tables."""
+        for path in set(self._paths) - {s.scratch_path for s in stored}:
+            remove_own_dir(self.spark, path)
+        self._paths = [p for p in self._paths if p in {s.scratch_path for s in stored}]
