@@ -30,7 +30,7 @@ def lenient_int(c: Column | str) -> Column:
     rounded the same way.
     """
     c = _col(c)
-    as_decimal = F.trim(c.cast("string")).try_cast(T.DecimalType(38, 9))
+    as_decimal = F.trim(c.cast("string")).try_cast(T.DecimalType(38, 28))
     return F.round(as_decimal, 0).try_cast(T.IntegerType())
 
 

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from sendlens.sources import schemas
 
 
-def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Raw message rows from the Parquet files arriving in ``folder``."""
+def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw message rows from the Parquet files arriving in ``folder``.
+
+    A batch takes all files that are there, unless ``files_per_batch`` limits them.
+    """
     reader = spark.readStream.schema(schemas.MESSAGE_LOG)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def activity_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+def activity_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw activity rows from the Parquet files arriving in ``folder``."""
     reader = spark.readStream.schema(schemas.ACTIVITY_LOG)
     if files_per_batch:

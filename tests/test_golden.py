@@ -175,3 +175,18 @@ def test_report_texts(spark, tables):
     eng = [tuple(r) for r in jobs.engagement_report_text(spark, tables, JAN_FEB).collect()]
     assert eng[0] == ("Inactive (0 Days)", "3", "0", "1", "4", "50.0%")
     assert eng[2][-1] == "12.5%"
+
+
+def test_campaign_click_funnel(spark, tables):
+    assert_same_rows(
+        jobs.campaign_click_funnel(spark, tables).collect(),
+        [
+            (J, "Alpha", "welcome", 2, 2, 1, 50.0),
+            (J, "Alpha", "promo", 3, 1, 1, 33.3),
+            (J, "Beta", "welcome", 1, 1, 0, 0.0),
+            (J, "Unknown", "promo", 2, 1, 0, 0.0),
+            (F2, "Alpha", "welcome", 1, 1, 1, 100.0),
+            (F2, "Alpha", None, 1, 0, 0, 0.0),
+            (JUL, "Beta", "promo", 1, 1, 0, 0.0),
+        ],
+    )

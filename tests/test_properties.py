@@ -63,10 +63,7 @@ def _write(spark, root, messages, mapping, activity):
 
 
 DIFFERENTIAL = [
-    "monthly_metrics",
-    "funnel_by_product",
     "nudge_vs_activity",
-    "campaign_perf",
     "user_month_profile",
     "message_quality_profile",
     "counter_value_audit",

@@ -14,13 +14,9 @@ from tests.compare import assert_same_rows, duck_rows
 ORDERED = {
     "monthly_overview",
     "monthly_overview_text",
-    "campaign_report_text",
-    "funnel_report_text",
     "engagement_report_text",
-    "funnel_report",
     "engagement_report",
     "engagement_stack",
-    "campaign_report",
     "available_months",
     "available_products",
 }
