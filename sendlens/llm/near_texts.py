@@ -8,7 +8,7 @@ paired, pairs that share too few are dropped, and the members of the rest are co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -80,51 +80,68 @@ class ShingleSets:
     def prefix_length(self, sizes: np.ndarray) -> np.ndarray:
         return np.where(sizes > 0, sizes + (-sizes * self.percent) // 100 + 1, 0)
 
+    def prefixes(self, edges: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ends, keys): the prefix of set i is keys[ends[i]:ends[i + 1]]."""
+        lengths = self.prefix_length(np.diff(edges))
+        taken = np.repeat(edges[:-1] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return np.concatenate([[0], np.cumsum(lengths)]), keys[taken]
+
     def summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document: set size, two checksums of the set, one of its prefix, and the prefix."""
+        """Per document: set size, two checksums of the set and one of its prefix."""
         for batch in batches:
             for first, edges, keys in self.of(batch.column("text")):
-                sizes = np.diff(edges)
-                lengths = self.prefix_length(sizes)
-                taken = np.repeat(edges[:-1] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                prefixes = keys[taken]
-                ends = np.concatenate([[0], np.cumsum(lengths)])
-                total = lambda values, cuts: np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])[cuts])
                 columns = [
-                    batch.column("doc_id").slice(first, len(sizes)),
-                    pa.array(sizes),
-                    pa.array(total(mix(keys), edges).view(np.int64)),
-                    pa.array(total(mix(keys ^ np.uint64(977)), edges).view(np.int64)),
-                    pa.array(total(mix(prefixes), ends).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(prefixes.view(np.int64))),
+                    batch.column("doc_id").slice(first, len(edges) - 1),
+                    pa.array(np.diff(edges)),
+                    _checksums(keys, edges),
+                    _checksums(keys ^ np.uint64(977), edges),
+                    _checksums(*self.prefixes(edges, keys)[::-1]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "sum1", "sum2", "prefix_sum", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "sum1", "sum2", "prefix_sum"])
+
+    def leading_keys(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Per document: set size, the checksum of its prefix, and the prefix."""
+        for first, edges, keys in self.of(batch.column("text")):
+            ends, prefixes = self.prefixes(edges, keys)
+            held = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(prefixes.view(np.int64)))
+            columns = [batch.column("id").slice(first, len(edges) - 1), pa.array(np.diff(edges)), _checksums(prefixes, ends), held]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "prefix_sum", "prefix"])
+
+    def all_keys(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Per document: the whole set, as bytes."""
+        for first, edges, keys in self.of(batch.column("text")):
+            held = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(keys)])
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(edges) - 1), held], ["id", "keys"])
 
     def similar(self, left: int | np.ndarray, right: np.ndarray, shared: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (left + right - shared)
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, sets: ShingleSets) -> DataFrame:
-    """(id, keys) for the documents named in ``ids``, from their texts.
+def _checksums(keys: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One order-free checksum for each run keys[edges[i]:edges[i + 1]]."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys), dtype=np.uint64)])
+    return pa.array(np.diff(sums[edges]).view(np.int64))
+
+
+def _from_texts_of(docs: DataFrame, ids: DataFrame, derive: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``derive`` makes of the documents named in ``ids``, and of a few others.
 
-    A bit field of hashed ids, 8 MB at most, keeps other texts from being split and moved.
+    A bit field of hashed ids, 8 MB at most, keeps most other texts from being split and moved.
+    Callers join the result with ``ids``.
     """
     bits = 1 << min(26, max(10, int(ids.count() * 16).bit_length()))
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(bits))
-    field = np.zeros(bits, bool)
-    field[ids.select(slot("id").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(field))
+    slot = F.pmod(F.xxhash64("id"), F.lit(bits)).alias("slot")
+    packed = ids.select(slot).groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
+    field = np.zeros(bits // 64, np.int64)
+    field[packed["at"].to_numpy()] = packed["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch.column("slot").to_numpy()]))
-            for first, edges, keys in sets.of(batch.column("text")):
-                held = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(keys)])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(edges) - 1), held], ["id", "keys"])
+            slots = batch.column("slot").to_numpy()
+            yield from derive(batch.filter(pa.array((shared.value[slots >> 6] >> (slots & 63)) & 1 == 1)))
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text", slot("doc_id").alias("slot"))
-    return texts.mapInArrow(split, "id long, keys binary").join(ids, "id")
+    return docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").select("id", "text", slot).mapInArrow(split, schema)
 
 
 def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int = 64, part_rows: int = 2000) -> tuple[DataFrame, DataFrame]:
@@ -143,18 +160,20 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     scratch = Scratch(spark, "near-texts")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = ShingleSets(width, percent, frequent_shingles(docs, width))
-    summary = scratch.write(docs.mapInArrow(sets.summarise, "doc_id long, n long, sum1 long, sum2 long, prefix_sum long, prefix array<long>"))
+    summary = scratch.write(docs.mapInArrow(sets.summarise, "doc_id long, n long, sum1 long, sum2 long, prefix_sum long"))
 
-    same = ["n", "sum1", "sum2"]
-    distinct = summary.where("n > 0 and doc_id is not null").groupBy(*same, "prefix_sum").agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"))
-    distinct = scratch.write(distinct)
+    same, alike = ["n", "sum1", "sum2"], ["n", "prefix_sum"]
+    distinct = scratch.write(summary.where("n > 0 and doc_id is not null").groupBy(*same, "prefix_sum").agg(F.min("doc_id").alias("id")))
     members = summary.select("doc_id", *same).join(distinct.select(*same, "id"), same, "left").select("doc_id", "n", "id")
     # One document under several sets connects them.
     repeated = members.where("id is not null").groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("a", "b")
 
-    groups = distinct.groupBy("n", "prefix_sum").agg(F.min("id").alias("group"), F.count("*").alias("sets"), F.first("prefix").alias("prefix"))
-    postings = groups.select("group", "n", "sets", F.explode("prefix").alias("shingle"))
-    weights = postings.groupBy("shingle").agg(F.sum("sets").alias("weight"), F.min("group").alias("least")).where("weight > 1")
+    # Prefixes are long, so only the first document of each group gives its own, from its text.
+    groups = scratch.write(distinct.groupBy(*alike).agg(F.min("id").alias("id"), F.count("*").alias("sets")))
+    prefixes = _from_texts_of(docs, groups, sets.leading_keys, "id long, n long, prefix_sum long, prefix array<long>")
+    prefixes = prefixes.groupBy("id", *alike).agg(F.first("prefix").alias("prefix"))
+    postings = prefixes.join(groups, ["id", *alike]).select(F.col("id").alias("group"), "n", "sets", F.explode("prefix").alias("shingle"))
+    weights = postings.groupBy("shingle").agg(F.sum("sets").alias("weight")).where("weight > 1")
     postings = scratch.write(postings.join(weights, "shingle"))
 
     # Similar sets have similar sizes, so long lists are cut by size. A set also joins the next
@@ -165,7 +184,7 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     long = postings.where(F.col("weight") > list_size).withColumn("class", F.explode(F.array("size", F.col("size") + 1)))
     slot = ["shingle", "class"]
     cut = long.groupBy(*slot).agg(F.sum("sets").alias("weight"), F.min("group").alias("least")).where("weight > 1")
-    long = scratch.write(long.drop("weight", "least").join(cut, slot))
+    long = scratch.write(long.drop("weight").join(cut, slot))
     columns = [*slot, "group", "n", "sets", "size"]
     short = short.select(columns).union(long.where(F.col("weight") <= list_size).select(columns))
 
@@ -187,7 +206,7 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     needed = F.least(*[overlap - F.ceil(F.col(n) * percent / 100 - 1e-9) + 1 for n in ("n", "n2")])
     pairs = pairs.where(F.col("shared") >= needed).select("group", "group2")
 
-    held = distinct.join(groups.select("n", "prefix_sum", "group"), ["n", "prefix_sum"]).select("id", "group")
+    held = distinct.join(groups.select(*alike, F.col("id").alias("group")), alike).select("id", "group")
     held = scratch.write(held.join(postings.select("group").distinct(), "group"))
     left, right = held.withColumnRenamed("id", "a"), held.select(F.col("id").alias("b"), F.col("group").alias("group2"))
     pairs = pairs.join(left, "group").join(right, "group2").where((F.col("group") != F.col("group2")) | (F.col("a") < F.col("b")))
@@ -199,7 +218,8 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     crowds = connected_components(possible).union(crowds.select("id", F.col("id").alias("component_id")))
     crowds = scratch.write(crowds.groupBy("id").agg(F.min("component_id").alias("crowd")))
 
-    keys = scratch.write(_sets_of(docs, crowds.select("id"), sets)).hint("merge")  # sets are far larger than their row count suggests
+    keys = _from_texts_of(docs, crowds, sets.all_keys, "id long, keys binary").join(crowds.select("id"), "id")
+    keys = scratch.write(keys).hint("merge")  # sets are far larger than their row count suggests
 
     def compare_crowd(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id")
