@@ -102,10 +102,8 @@ def unmapped_accounts(raw: DataFrame, mapping: DataFrame) -> DataFrame:
 def account_product_conflicts(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """Accounts listed more than once in the mapping, and the fact rows the repeats add.
 
-    The conflicting accounts (a few mapping rows) are broadcast to the
-    message log; each matching message contributes 1 and each account a 0,
-    so one grouped sum gives every account's messages, 0 included, without
-    a second join. A NULL account is a value of its own.
+    Messages are counted per account before they meet the mapping. Accounts
+    without messages show 0, and a NULL account is a value of its own.
     """
     conflicts = (
         mapping.groupBy("business_id")
@@ -116,22 +114,16 @@ def account_product_conflicts(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         .where(F.col("mapping_rows") >= 2)
         .withColumnRenamed("business_id", "account")
     )
-    small = broadcast_if_small(conflicts)
-    matched = raw.select("business_id").join(
-        small, raw["business_id"].eqNullSafe(small["account"]), "inner"
-    )
-    ones = matched.select("account", "mapping_rows", "products", F.lit(1).alias("n"))
-    zeros = conflicts.select("account", "mapping_rows", "products", F.lit(0).alias("n"))
-    g = ones.unionByName(zeros).groupBy("account", "mapping_rows", "products").agg(
-        F.sum("n").cast("long").alias("messages")
-    )
-    return g.select(
+    counts = raw.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = conflicts.join(counts, F.col("account").eqNullSafe(F.col("business_id")), "left")
+    messages = F.coalesce("n", F.lit(0).cast("long"))
+    return joined.select(
         F.col("account").alias("business_id"),
         "mapping_rows",
         "products",
         F.size("products").cast("long").alias("distinct_products"),
-        "messages",
-        (F.col("messages") * (F.col("mapping_rows") - 1)).alias("extra_facts"),
+        messages.alias("messages"),
+        (messages * (F.col("mapping_rows") - 1)).alias("extra_facts"),
     )
 
 

@@ -1,7 +1,9 @@
-"""Jobs that write tables: staging and the full rebuild of the four marts.
+"""Jobs that write tables: staging, the facts, each mart, and the full rebuild of all four.
 
-Outputs go to the folder the caller names, or by default to a fresh folder
-under the shared work root (``spark.checkpoint.dir``).
+Outputs go to the folder the caller names, or by default to one under the
+shared work root (``spark.checkpoint.dir``) that belongs to the source folder.
+A rerun replaces the earlier output, so read a returned table before running
+its job again.
 """
 
 from __future__ import annotations
@@ -10,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.operators import audience, marts, staging
-from sendlens.plans import inputs
+from sendlens.plans import inputs, jobs
 from sendlens.sources import readers, schemas, workspace, writers
 
 
-def _default_dir(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
-    return output_dir.rstrip("/") if output_dir else workspace.new_work_dir(spark, purpose)
+def _output_dir(spark: SparkSession, source_dir: str, output_dir: str | None, purpose: str) -> str:
+    return output_dir.rstrip("/") if output_dir else workspace.default_output_dir(spark, source_dir, purpose)
 
 
 def stage_messages(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,14 +26,14 @@ def stage_messages(spark: SparkSession, source_dir: str, output_dir: str | None
     Returns the written table. A missing required column or an invalid
     ``dispatched_at`` fails the job before anything is replaced.
     """
-    out = _default_dir(spark, output_dir, "staged-messages")
+    out = _output_dir(spark, source_dir, output_dir, "staged-messages")
     writers.write_table(inputs.staged_messages(spark, source_dir), out)
     return spark.read.schema(schemas.STAGED_MESSAGES).parquet(out)
 
 
 def stage_activity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the activity log to calendar days and months and write the staged activity table."""
-    out = _default_dir(spark, output_dir, "staged-activity")
+    out = _output_dir(spark, source_dir, output_dir, "staged-activity")
     writers.write_table(inputs.staged_activity(spark, source_dir), out)
     return spark.read.schema(schemas.STAGED_ACTIVITY).parquet(out)
 
@@ -111,7 +113,7 @@ def build_campaign_marts(
     spark: SparkSession, source_dir: str, marts_dir: str | None = None
 ) -> DataFrame:
     """Stage the three raw inputs in ``source_dir``, rebuild the four marts, report row counts."""
-    out = _default_dir(spark, marts_dir, "marts")
+    out = _output_dir(spark, source_dir, marts_dir, "marts")
     return build_marts(
         spark,
         readers.read_message_log(spark, source_dir),
@@ -119,3 +121,53 @@ def build_campaign_marts(
         readers.read_user_activity(spark, source_dir),
         out,
     )
+
+
+def build_marts_from_export(
+    spark: SparkSession, messages_dir: str, activity_dir: str, mapping: DataFrame, marts_dir: str
+) -> DataFrame:
+    """Rebuild the marts from exports in parts: a folder per dispatch date, and several activity files."""
+    return build_marts(
+        spark,
+        readers.scan_partitioned_messages(spark, messages_dir),
+        mapping,
+        readers.scan_activity_files(spark, activity_dir),
+        marts_dir,
+    )
+
+
+# ---------------------------------------------------------------- one table at a time
+
+
+def message_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the fact table, partitioned by month, and return it."""
+    out = _output_dir(spark, source_dir, output_dir, "message-facts")
+    facts = jobs.message_facts(spark, source_dir)
+    writers.write_partitioned_months(facts, out, replace_all=True)
+    return spark.read.schema(facts.schema).parquet(out).select(*facts.columns)
+
+
+def _write_mart(spark: SparkSession, source_dir: str, marts_dir: str | None, name: str, mart: DataFrame) -> DataFrame:
+    out = _output_dir(spark, source_dir, marts_dir, "marts")
+    writers.write_marts_table(mart.select(*schemas.MART_SCHEMAS[name].fieldNames()), f"{out}/{name}")
+    return readers.read_mart(spark, out, name)
+
+
+def monthly_metrics(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Write the monthly metrics mart and return it."""
+    return _write_mart(spark, source_dir, marts_dir, "monthly_metrics", jobs.monthly_metrics(spark, source_dir))
+
+
+def funnel_by_product(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Write the product funnel mart and return it."""
+    return _write_mart(spark, source_dir, marts_dir, "funnel_by_product", jobs.funnel_by_product(spark, source_dir))
+
+
+def nudge_vs_activity(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Write the mart of messaging frequency against activity and return it."""
+    return _write_mart(spark, source_dir, marts_dir, "nudge_vs_activity", jobs.nudge_vs_activity(spark, source_dir))
+
+
+def campaign_perf(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Write the campaign performance mart and return it."""
+    return _write_mart(spark, source_dir, marts_dir, "campaign_perf", jobs.campaign_perf(spark, source_dir))

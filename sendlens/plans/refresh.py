@@ -57,26 +57,36 @@ class MonthRefresher:
     month: the layout the full build writes, so reports read either. A
     month is always recomputed from the rows landed here, so the landing
     must have received every batch of a month for its outputs to be whole.
+
+    ``mapping`` is a table or a function that reads it. Give a function where
+    the mapping's files may be replaced while batches arrive: it is called
+    for every batch.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         state_dir: str,
-        mapping: DataFrame,
+        mapping: DataFrame | Callable[[], DataFrame],
         outputs: Iterable[str] = schemas.MART_NAMES,
         outputs_dir: str | None = None,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.outputs_dir = (outputs_dir or f"{self.state_dir}/outputs").rstrip("/")
-        self.mapping = mapping.select("business_id", "product")
+        self._mapping = mapping
         self.outputs = tuple(outputs)
         self.query = None
         unknown = set(self.outputs) - set(OUTPUT_SCHEMAS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
 
+    @property
+    def mapping(self) -> DataFrame:
+        """The product mapping as it is now."""
+        mapping = self._mapping() if callable(self._mapping) else self._mapping
+        return mapping.select("business_id", "product")
+
     # ------------------------------------------------------------ paths
 
     def landing(self, kind: str) -> str:
@@ -126,16 +136,23 @@ class MonthRefresher:
             F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).alias("hash")
         )
 
-    def mapping_changed(self) -> bool:
-        path = f"{self.state_dir}/mapping_fingerprint"
-        current = self._mapping_fingerprint().collect()[0]
-        if not workspace.path_exists(self.spark, path):
-            return True
-        stored = self.spark.read.parquet(path).collect()[0]
-        return (stored.rows, stored.hash) != (current.rows, current.hash)
+    def apply_mapping_change(self) -> bool:
+        """Recompute every month if the mapping is not the one last applied; returns whether it was not.
 
-    def _store_fingerprint(self) -> None:
-        writers.write_table(self._mapping_fingerprint(), f"{self.state_dir}/mapping_fingerprint")
+        The fingerprint is taken before the refresh, so a change during it is caught the next time.
+        """
+        path = f"{self.state_dir}/mapping_fingerprint"
+        fingerprint = self._mapping_fingerprint()
+        current = fingerprint.collect()
+        if workspace.path_exists(self.spark, path) and self.spark.read.parquet(path).collect() == current:
+            return False
+        self.refresh(None)
+        writers.write_table(self.spark.createDataFrame(current, fingerprint.schema), path)
+        return True
+
+    def has_landed(self) -> bool:
+        """Whether any batch has arrived yet."""
+        return any(workspace.path_exists(self.spark, self.landing(kind)) for kind in _LANDED)
 
     def _in_months(self, df: DataFrame, months) -> DataFrame:
         if months is None:
@@ -181,10 +198,7 @@ class MonthRefresher:
             self.land("activity", staging.stage_activity(acts), batch_id)
         finally:
             batch.unpersist()
-        if self.mapping_changed():
-            self.refresh(None)
-            self._store_fingerprint()
-        else:
+        if not self.apply_mapping_change():
             months = self.batch_months(batch_id)
             if months:
                 self.refresh(months)

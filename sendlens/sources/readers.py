@@ -74,6 +74,11 @@ def scan_partitioned_messages(
     return spark.read.option("basePath", root).parquet(f"{root}/dispatch_date=*/{file_name}")
 
 
+def scan_activity_files(spark: SparkSession, root: str, file_name: str = "*.parquet") -> DataFrame:
+    """Read an activity export that lies in several files ``<root>/<file>``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{file_name}")
+
+
 def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
     """Read a stored mart by name with its declared schema."""
     schema = schemas.MART_SCHEMAS[name]

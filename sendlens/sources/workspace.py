@@ -8,6 +8,7 @@ the cluster names for them.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,6 +38,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/sendlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def default_output_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """Where a job over ``source_dir`` writes when no folder is named: the same on every run."""
+    key = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/sendlens/{purpose}-of-{key}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

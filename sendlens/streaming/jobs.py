@@ -19,6 +19,8 @@ scheduled run catches up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -206,7 +208,7 @@ def funnel_stream(
 def refreshed_outputs_stream(
     spark: SparkSession,
     state_dir: str,
-    mapping: DataFrame,
+    mapping: DataFrame | Callable[[], DataFrame],
     outputs,
     messages_dir: str | None,
     activity_dir: str | None,
@@ -216,10 +218,14 @@ def refreshed_outputs_stream(
 
     Both logs arrive as one tagged stream; each micro-batch is landed and its
     months recomputed (see :class:`MonthRefresher`). Progress is checkpointed
-    under ``state_dir``. The returned refresher reads the outputs; its
+    under ``state_dir``. A mapping that changed since the last run is applied
+    at once, new batches or not; ``mapping`` may be a function that reads it
+    anew for every batch. The returned refresher reads the outputs; its
     ``query`` attribute is the streaming query.
     """
     refresher = MonthRefresher(spark, state_dir, mapping, outputs)
+    if refresher.has_landed():
+        refresher.apply_mapping_change()
     msgs = sources.message_stream(spark, messages_dir) if messages_dir else None
     acts = sources.activity_stream(spark, activity_dir) if activity_dir else None
     union = sources.tagged_union(msgs, acts)
