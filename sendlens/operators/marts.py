@@ -144,6 +144,24 @@ def product_monthly_costs(rows: DataFrame) -> DataFrame:
     )
 
 
+def monthly_counts(staged_messages: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Messages per month in the log itself and in the facts, from one pass over the log.
+
+    The log is counted per month and account first; an account with k mapping
+    rows then counts k times in the facts, and one without any counts once.
+    """
+    accounts = staged_messages.groupBy(month_start("dispatched_at").alias("month"), "business_id").agg(
+        F.count(F.lit(1)).alias("sent"), F.count_if("delivered").alias("delivered")
+    )
+    products = mapping.groupBy("business_id").agg(F.count(F.lit(1)).alias("products"))
+    times = F.coalesce("products", F.lit(1))
+    return accounts.join(products, "business_id", "left").groupBy("month").agg(
+        F.sum(F.col("sent") * times).alias("computed_sent"),
+        F.sum(F.col("delivered") * times).alias("computed_delivered"),
+        F.sum("sent").alias("logged_sent"),
+    )
+
+
 def monthly_sent_total(staged_messages: DataFrame) -> DataFrame:
     """Messages per calendar month of the log itself, before any product join."""
     return staged_messages.groupBy(month_start("dispatched_at").alias("month")).agg(

@@ -353,54 +353,33 @@ def funnel_month_over_month(funnel: DataFrame) -> DataFrame:
 
 
 def delivery_reconciliation(
-    facts_monthly: DataFrame,
-    logged_monthly: DataFrame,
-    overrides: DataFrame,
-    sent_totals: DataFrame | None,
+    counts: DataFrame, overrides: DataFrame, sent_totals: DataFrame | None
 ) -> DataFrame:
     """Computed message and delivery counts per month beside the reported figures.
 
-    All inputs are monthly: ``facts_monthly`` (month, sent, delivered) from
-    the facts, ``logged_monthly`` (month, total_sent) from the raw log. The
-    tables are stacked and grouped by month instead of joined, so a NULL
-    month is one row and no join order matters.
+    ``counts`` has the computed figures per month (see ``marts.monthly_counts``).
+    Every month found in any of the tables shows, NULL as one month. A month that
+    ``sent_totals`` lists with different values has one row for each of them.
     """
-    nul = F.lit(None).cast("long")
-    parts = [
-        facts_monthly.select(
-            "month",
-            F.col("sent").alias("computed_sent"),
-            F.col("delivered").alias("computed_delivered"),
-            nul.alias("logged_sent"),
-            nul.alias("override_delivered"),
-            nul.alias("total_sent"),
-        ),
-        logged_monthly.select(
-            "month", nul.alias("computed_sent"), nul.alias("computed_delivered"),
-            F.col("total_sent").alias("logged_sent"), nul.alias("override_delivered"),
-            nul.alias("total_sent"),
-        ),
-        unique_by_month(overrides, "delivered", "delivery_overrides").select(
-            "month", nul.alias("computed_sent"), nul.alias("computed_delivered"),
-            nul.alias("logged_sent"), F.col("delivered").alias("override_delivered"),
-            nul.alias("total_sent"),
-        ),
-    ]
-    if sent_totals is not None:
-        parts.append(
-            unique_by_month(sent_totals, "total_sent", "sent_totals").select(
-                "month", nul.alias("computed_sent"), nul.alias("computed_delivered"),
-                nul.alias("logged_sent"), nul.alias("override_delivered"), "total_sent",
-            )
+    overrides = unique_by_month(overrides, "delivered", "delivery_overrides")
+    if sent_totals is None:
+        sent_totals = overrides.select("month", F.lit(None).cast("long").alias("total_sent")).limit(0)
+    totals = sent_totals.select(F.col("month").alias("of"), "total_sent").distinct()
+
+    computed = ("computed_sent", "computed_delivered", "logged_sent")
+    stacked = (
+        counts.unionByName(overrides.withColumnRenamed("delivered", "override_delivered"), allowMissingColumns=True)
+        .unionByName(totals.select(F.col("of").alias("month")), allowMissingColumns=True)
+        .groupBy("month")
+        .agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in computed],
+            F.max("override_delivered").alias("override_delivered"),
         )
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    g = stacked.groupBy("month").agg(
-        F.coalesce(F.sum("computed_sent"), F.lit(0)).cast("long").alias("computed_sent"),
-        F.coalesce(F.sum("computed_delivered"), F.lit(0)).cast("long").alias("computed_delivered"),
-        F.coalesce(F.sum("logged_sent"), F.lit(0)).cast("long").alias("logged_sent"),
-        F.max("override_delivered").alias("override_delivered"),
-        F.max("total_sent").alias("total_sent"),
     )
-    return g.withColumn("delivered_gap", F.col("override_delivered") - F.col("computed_delivered"))
+    return stacked.join(totals, F.col("month").eqNullSafe(F.col("of")), "left").select(
+        "month",
+        *computed,
+        "override_delivered",
+        "total_sent",
+        (F.col("override_delivered") - F.col("computed_delivered")).alias("delivered_gap"),
+    )

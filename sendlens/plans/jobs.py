@@ -214,10 +214,8 @@ def activity_product_variants(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Computed monthly counts beside the externally reported figures."""
-    monthly = marts.monthly_metrics(inputs.message_rows(spark, source_dir))
     return reports.delivery_reconciliation(
-        monthly.select("month", "sent", "delivered"),
-        marts.monthly_sent_total(inputs.staged_messages(spark, source_dir)),
+        marts.monthly_counts(inputs.staged_messages(spark, source_dir), inputs.mapping(spark, source_dir)),
         readers.read_delivery_overrides(spark, source_dir),
         readers.read_sent_totals(spark, source_dir),
     )

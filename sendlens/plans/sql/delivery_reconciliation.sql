@@ -21,4 +21,4 @@ FROM keys k
 LEFT JOIN fm ON fm.month IS NOT DISTINCT FROM k.month
 LEFT JOIN lm ON lm.month IS NOT DISTINCT FROM k.month
 LEFT JOIN delivery_overrides o ON o.month IS NOT DISTINCT FROM k.month
-LEFT JOIN sent_totals t ON t.month IS NOT DISTINCT FROM k.month
+LEFT JOIN (SELECT DISTINCT month, total_sent FROM sent_totals) t ON t.month IS NOT DISTINCT FROM k.month

@@ -24,10 +24,7 @@ ORDERED = {
 
 # A month listed twice in a monthly lookup table fails these jobs; the odd
 # tables repeat a month in sent_totals.
-FAILS_ON_ODD = {"monthly_overview", "delivery_reconciliation"}
-
-
-FAILS_ON_ODD |= {"monthly_overview_text", "dashboard_snapshot"}
+FAILS_ON_ODD = {"monthly_overview", "monthly_overview_text", "dashboard_snapshot"}
 
 
 def _query(name):
