@@ -184,7 +184,11 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     long = postings.where(F.col("weight") > list_size).withColumn("class", F.explode(F.array("size", F.col("size") + 1)))
     slot = ["shingle", "class"]
     cut = long.groupBy(*slot).agg(F.sum("sets").alias("weight"), F.min("group").alias("least")).where("weight > 1")
-    long = scratch.write(long.drop("weight").join(cut, slot))
+    # One slot may hold much of all rows, so its rows meet copies of its totals in many tasks.
+    salts = 32
+    spread = cut.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = long.drop("weight").withColumn("salt", F.pmod(F.xxhash64("group"), F.lit(salts)).cast("int"))
+    long = scratch.write(salted.join(spread, [*slot, "salt"]).drop("salt"))
     columns = [*slot, "group", "n", "sets", "size"]
     short = short.select(columns).union(long.where(F.col("weight") <= list_size).select(columns))
 
