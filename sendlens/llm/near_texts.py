@@ -222,18 +222,18 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     crowds = connected_components(possible).union(crowds.select("id", F.col("id").alias("component_id")))
     crowds = scratch.write(crowds.groupBy("id").agg(F.min("component_id").alias("crowd")))
 
-    keys = _from_texts_of(docs, crowds, sets.all_keys, "id long, keys binary").join(crowds.select("id"), "id")
-    keys = scratch.write(keys).hint("merge")  # sets are far larger than their row count suggests
+    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    places = crowds.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    # Stored with their places, sets need no second join.
+    keys = scratch.write(_from_texts_of(docs, crowds, sets.all_keys, "id long, keys binary").join(places, "id"))
 
     def compare_crowd(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id")
         return pd.DataFrame({"a": frame["id"], "b": frame["id"].to_numpy()[connect_sets(list(frame["keys"]), sets)]})
 
-    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    dealt = crowds.join(parts, "crowd").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    dealt = dealt.select("id", "crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    inside = dealt.join(keys, "id").groupBy("crowd", "low", "high").applyInPandas(compare_crowd, "a long, b long").where("a <> b")
+    dealt = keys.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.select("id", "keys", "crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    inside = dealt.groupBy("crowd", "low", "high").applyInPandas(compare_crowd, "a long, b long").where("a <> b")
     members, edges = scratch.write(members), scratch.write(inside.union(repeated))
     scratch.keep_only(members, edges)
     return members, edges
