@@ -123,7 +123,7 @@ def _checksums(keys: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.array(np.diff(sums[edges]).view(np.int64))
 
 
-def _from_texts_of(docs: DataFrame, ids: DataFrame, derive: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def from_texts_of(docs: DataFrame, ids: DataFrame, derive: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """What ``derive`` makes of the documents named in ``ids``, and of a few others.
 
     A bit field of hashed ids, 8 MB at most, keeps most other texts from being split and moved.
@@ -170,7 +170,7 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
 
     # Prefixes are long, so only the first document of each group gives its own, from its text.
     groups = scratch.write(distinct.groupBy(*alike).agg(F.min("id").alias("id"), F.count("*").alias("sets")))
-    prefixes = _from_texts_of(docs, groups, sets.leading_keys, "id long, n long, prefix_sum long, prefix array<long>")
+    prefixes = from_texts_of(docs, groups, sets.leading_keys, "id long, n long, prefix_sum long, prefix array<long>")
     prefixes = prefixes.groupBy("id", *alike).agg(F.first("prefix").alias("prefix"))
     postings = prefixes.join(groups, ["id", *alike]).select(F.col("id").alias("group"), "n", "sets", F.explode("prefix").alias("shingle"))
     weights = postings.groupBy("shingle").agg(F.sum("sets").alias("weight")).where("weight > 1")
@@ -225,7 +225,7 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     places = crowds.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     # Stored with their places, sets need no second join.
-    keys = scratch.write(_from_texts_of(docs, crowds, sets.all_keys, "id long, keys binary").join(places, "id"))
+    keys = scratch.write(from_texts_of(docs, crowds, sets.all_keys, "id long, keys binary").join(places, "id"))
 
     def compare_crowd(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sendlens.llm import components, mixing, near_texts, near_vectors, passages, revisits, shards, token_files, toxicity
+from sendlens.llm import components, line_templates, mixing, near_texts, near_vectors, passages, revisits, shards, token_files, toxicity
 
 DOCS = "doc_id long, text string, source string, shard string"
 SPACES = r"[^\x20\x09-\x0D]+"
@@ -78,6 +78,20 @@ def test_one_near_copy_stays(docs):
     assert 60 in ids and not any(200 <= (i or 0) < 230 for i in ids) and None in ids and 110 in ids
 
 
+def test_long_lines_of_a_few_documents_go(spark):
+    """Made-up texts: a passage and a short line in three texts, and a text with near copies."""
+    rng = np.random.default_rng(5)
+    line = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(n))
+    passage, own, copied = line(50), [line(30) for _ in range(3)], [line(12) for _ in range(6)]
+    rows = [(i, f"{text}\n{passage}\nab cd") for i, text in enumerate(own)]
+    rows += [(10 + i, "\n".join([*copied[:i], copied[i] + " " + line(1), *copied[i + 1 :]])) for i in range(5)]
+    rows += [(20 + i, "\n".join(copied)) for i in range(3)] + [(30, passage + " and more"), (None, passage), (31, None)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {i: (f"{text}\nab cd", 1) for i, text in enumerate(own)} | {None: ("", 1)}
+    assert len(found) == len(rows)
+    assert {r.doc_id: (r.text, r.dropped_lines) for r in found} == {i: (t, 0) for i, t in rows} | expected
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 20))
