@@ -64,7 +64,7 @@ class Matcher:
         letters = np.array([code.get(c, 1) if inside else 0 for c, inside in zip(_FOLDED + [""], _IN_WORD)], np.uint8)
 
         children: list[dict[int, int]] = [{}]
-        ends, stems, lenient = set(), set(), set()  # lenient: on the way to a term that may be misspelt
+        ends, stems, lenient, loose = set(), set(), set(), set()  # lenient: on the way to a term that may be misspelt (loose)
         for word, stem in terms:
             at, way = 0, [0]
             for c in word:
@@ -78,6 +78,7 @@ class Matcher:
                 stems.add(at)
             elif len(word) >= 5:
                 lenient.update(way)
+                loose.add(at)
 
         def state(pairs: Iterable[tuple[int, int]]) -> tuple:
             best: dict[int, int] = {}
@@ -96,7 +97,7 @@ class Matcher:
             for letter in range(len(alphabet) + 2):
                 after = []
                 for node, edits in current if letter else ():
-                    after.append((node, edits if node in stems else edits + 1))  # a letter too many
+                    after.append((node, edits if node in stems and edits == 0 else edits + 1))  # a letter too many
                     after.extend((child, edits + (c != letter)) for c, child in children[node].items())
                 target = state(after)
                 if target not in numbers:
@@ -104,7 +105,7 @@ class Matcher:
                     todo.append(target)
                 row.append(numbers[target])
             table.append(row)
-        kind = [min((e for n, e in s if n in ends), default=-1) + 1 for s in todo]
+        kind = [min((e for n, e in s if n in (loose if e else ends)), default=-1) + 1 for s in todo]
         return cls(letters, np.array(table, np.int32), np.array(kind, np.uint8))
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -184,7 +185,7 @@ def _document_counts(texts: DataFrame, among: set[str] | None = None) -> DataFra
             for text in frame["text"]:
                 terms = _terms_of(text)
                 total.update(terms & among if among is not None else terms)
-        yield pd.DataFrame({"term": list(total), "n": list(total.values())})
+        yield pd.DataFrame({"term": pd.Series(list(total), dtype=object), "n": pd.Series(list(total.values()), dtype="int64")})
 
     counts = texts.select("text").mapInPandas(count, "term string, n long")
     return counts.groupBy("term").agg(F.sum("n").alias("n"))
@@ -193,21 +194,26 @@ def _document_counts(texts: DataFrame, among: set[str] | None = None) -> DataFra
 def learn_terms(toxic: DataFrame, clean: DataFrame, size: int = 200, odds: float = 30.0, least: float = 0.02) -> list[str]:
     """Up to ``size`` terms that mark toxic texts: at least ``odds`` times as frequent there as in clean ones.
 
-    A term must stand in a share ``least`` of the toxic texts, so that copies of one text teach nothing. Frequent terms come first. Words that share a telling beginning are covered by it as a stem.
+    A term must stand in a share ``least`` of the toxic texts, so that copies of one text teach nothing. Frequent terms come first.
+    A stem joins the words that begin with it if the texts that it adds to theirs are as telling; the words stay, as only they may be misspelt.
     """
     bad, good = toxic.count(), clean.count()
     often = _document_counts(toxic).where(F.col("n") >= max(3, least * bad)).orderBy(F.desc("n"), "term").limit(20_000)
     seen = {r.term: r.n for r in often.collect()}
     elsewhere = {r.term: r.n for r in _document_counts(clean, set(seen)).collect()}
-    telling = [t for t, n in seen.items() if (n + 0.5) / (bad + 1) >= odds * (elsewhere.get(t, 0) + 0.5) / (good + 1)]
-    chosen: list[str] = []
-    for term in sorted(telling, key=lambda t: (-seen[t], -len(t.rstrip('*')), t)):
-        body = term.rstrip("*")
-        covered = any(body.startswith(c[:-1]) for c in chosen if c.endswith("*"))
-        shorter = any(c.startswith(body) and seen[term] <= 1.1 * seen[c] for c in chosen)
-        if not covered and not shorter:
-            chosen.append(term)
-    return chosen[:size]
+
+    def tells(toxic_texts: int, clean_texts: int) -> bool:
+        return (toxic_texts + 0.5) / (bad + 1) >= odds * (clean_texts + 0.5) / (good + 1)
+
+    telling = [t for t, n in seen.items() if tells(n, elsewhere.get(t, 0))]
+    chosen = [t for t in telling if not t.endswith("*")]
+    for stem in sorted((t for t in telling if t.endswith("*")), key=lambda t: (-len(t), t)):
+        body = stem[:-1]
+        longer = [c for c in chosen if c.startswith(body) and c != body]
+        most = max(longer, key=lambda c: (seen[c], c), default=None)
+        if most is None or tells(seen[stem] - seen[most], max(elsewhere.get(stem, 0) - elsewhere.get(most, 0), 0)):
+            chosen = [c for c in chosen if not (c in longer and c.endswith("*"))] + [stem]
+    return sorted(chosen, key=lambda t: (-seen[t], t))[:size]
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:

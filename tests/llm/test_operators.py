@@ -195,6 +195,22 @@ def test_matcher_finds_terms_one_edit_away():
         assert kinds == ([1] if exact else [2] if one_edit(plain, "rascal") else []), word
 
 
+def test_misspelt_words_match_beside_their_stem():
+    matcher = toxicity.Matcher.build(["rascal", "rasc*", "oaf", "oafish"])
+    kinds = lambda w: matcher.find(np.frombuffer(w.encode("utf-32-le"), "<u4"))[2].tolist()
+    found = {w: kinds(w) for w in ["rascal", "rascality", "xascal", "xascality", "xasc", "oa", "oafsh"]}
+    assert found == {"rascal": [1], "rascality": [1], "xascal": [2], "xascality": [], "xasc": [], "oa": [], "oafsh": [2]}
+
+
+def test_stems_join_words_only_if_they_tell(spark):
+    """Made-up texts: 'rascal' has harmless relatives, 'knave' has inflections."""
+    toxic = [f"rascal w{i}" for i in range(60)] + ["rascoon"] + [f"knave w{i}" for i in range(40)] + [f"knavish{'abcdefghij'[i % 10]} w{i}" for i in range(40)]
+    clean = [f"w{i} plain" for i in range(1000)] + ["rascoon"] * 2
+    terms = toxicity.learn_terms(*[spark.createDataFrame([(t,) for t in texts], "text string") for texts in (toxic, clean)])
+    assert {"rascal", "knave"} <= set(terms) and "rasc*" not in terms
+    assert any(t.endswith("*") and "knavishly".startswith(t[:-1]) for t in terms)
+
+
 def test_revisits_take_the_latest_earlier_body(spark):
     """The crawl records are made up for the test."""
     rows = [
