@@ -172,46 +172,48 @@ class ToxicityModel:
 
 def _terms_of(text: str | None) -> set[str]:
     """The words of a text, and their beginnings as stems."""
-    words = set(re.findall(r"[^\W_]{4,}", (text or "").lower()))
+    words = set(re.findall(r"[^\W_]{2,}", (text or "").lower()))
     return words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n}
 
 
-def _document_counts(texts: DataFrame, among: set[str] | None = None) -> DataFrame:
-    """(term, n): in how many texts each term, or each of the given ones, stands."""
+def _document_counts(texts: DataFrame) -> DataFrame:
+    """(term, n): in how many texts each term stands."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: Counter[str] = Counter()
         for frame in frames:
             for text in frame["text"]:
-                terms = _terms_of(text)
-                total.update(terms & among if among is not None else terms)
+                total.update(_terms_of(text))
         yield pd.DataFrame({"term": pd.Series(list(total), dtype=object), "n": pd.Series(list(total.values()), dtype="int64")})
 
     counts = texts.select("text").mapInPandas(count, "term string, n long")
     return counts.groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def learn_terms(toxic: DataFrame, clean: DataFrame, size: int = 200, odds: float = 30.0, least: float = 0.02) -> list[str]:
+def learn_terms(toxic: DataFrame, clean: DataFrame, size: int = 200, odds: float = 30.0, least: int = 10) -> list[str]:
     """Up to ``size`` terms that mark toxic texts: at least ``odds`` times as frequent there as in clean ones.
 
-    A term must stand in a share ``least`` of the toxic texts, so that copies of one text teach nothing. Frequent terms come first.
+    A term must stand in ``least`` different toxic texts, or in 2% of them if that is less, but always in three.
+    Equal texts count once. Frequent terms come first.
     A stem joins the words that begin with it if the texts that it adds to theirs are as telling; the words stay, as only they may be misspelt.
     """
+    toxic, clean = toxic.select("text").distinct(), clean.select("text").distinct()
     bad, good = toxic.count(), clean.count()
-    often = _document_counts(toxic).where(F.col("n") >= max(3, least * bad)).orderBy(F.desc("n"), "term").limit(20_000)
-    seen = {r.term: r.n for r in often.collect()}
-    elsewhere = {r.term: r.n for r in _document_counts(clean, set(seen)).collect()}
+    often = _document_counts(toxic).where(F.col("n") >= max(3, min(least, 0.02 * bad)))
+    counts = often.join(_document_counts(clean).withColumnRenamed("n", "clean"), "term", "left").fillna(0, "clean")
+    # Only telling terms leave the executors, so that no rare one is lost among many plain words.
+    counts = counts.where((F.col("n") + 0.5) / (bad + 1) >= odds * (F.col("clean") + 0.5) / (good + 1)).collect()
+    seen, elsewhere = {r.term: r.n for r in counts}, {r.term: r.clean for r in counts}
 
     def tells(toxic_texts: int, clean_texts: int) -> bool:
         return (toxic_texts + 0.5) / (bad + 1) >= odds * (clean_texts + 0.5) / (good + 1)
 
-    telling = [t for t, n in seen.items() if tells(n, elsewhere.get(t, 0))]
-    chosen = [t for t in telling if not t.endswith("*")]
-    for stem in sorted((t for t in telling if t.endswith("*")), key=lambda t: (-len(t), t)):
+    chosen = [t for t in seen if not t.endswith("*")]
+    for stem in sorted((t for t in seen if t.endswith("*")), key=lambda t: (-len(t), t)):
         body = stem[:-1]
         longer = [c for c in chosen if c.startswith(body) and c != body]
         most = max(longer, key=lambda c: (seen[c], c), default=None)
-        if most is None or tells(seen[stem] - seen[most], max(elsewhere.get(stem, 0) - elsewhere.get(most, 0), 0)):
+        if most is None or tells(seen[stem] - seen[most], max(elsewhere[stem] - elsewhere[most], 0)):
             chosen = [c for c in chosen if not (c in longer and c.endswith("*"))] + [stem]
     return sorted(chosen, key=lambda t: (-seen[t], t))[:size]
 

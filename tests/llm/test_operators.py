@@ -211,6 +211,14 @@ def test_stems_join_words_only_if_they_tell(spark):
     assert any(t.endswith("*") and "knavishly".startswith(t[:-1]) for t in terms)
 
 
+def test_rare_terms_are_learnt_from_different_texts(spark):
+    """Made-up texts: two rare terms, one of them short, and copies of one text."""
+    toxic = [f"rascal w{i}" for i in range(1500)] + [f"{t} v{i}" for t in ("knave", "oaf") for i in range(12)] + ["copied"] * 40
+    clean = [f"w{i} plain" for i in range(3000)]
+    terms = toxicity.learn_terms(*[spark.createDataFrame([(t,) for t in texts], "text string") for texts in (toxic, clean)])
+    assert {"rascal", "knave", "oaf"} <= set(terms) and "copied" not in terms
+
+
 def test_revisits_take_the_latest_earlier_body(spark):
     """The crawl records are made up for the test."""
     rows = [
