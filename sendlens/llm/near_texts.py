@@ -277,10 +277,17 @@ def near_text_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: the smallest id of each group stays, as one row.
 
-    Documents with a null id all stay.
+    Of rows that share an id one stays; documents with a null id all stay.
     """
-    groups = near_text_groups(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti")
+    groups = near_text_groups(docs, width, percent)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    # Only texts of repeated ids are brought together.
+    single = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(single.select("row.*"))
 
 
 def near_text_components(spark: SparkSession, source_dir: str) -> DataFrame:

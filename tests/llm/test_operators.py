@@ -72,10 +72,11 @@ def test_near_texts_match_all_pairs(docs, list_size, percent):
 
 
 def test_one_near_copy_stays(docs):
-    kept = near_texts.keep_one_of_each(docs, 3, 80)
+    kept = near_texts.keep_one_of_each(docs.union(docs.where("doc_id in (60, 110)")), 3, 80)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
     assert 60 in ids and not any(200 <= (i or 0) < 230 for i in ids) and None in ids and 110 in ids
+    assert [ids.count(i) for i in (5, 60, 110)] == [1, 1, 1]
 
 
 def test_long_lines_of_a_few_documents_go(spark):
