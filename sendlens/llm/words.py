@@ -131,3 +131,9 @@ def shingles(words: WordSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = np.where(k < short, mix(hashes * np.uint64(_ODD) + padded[k : k + n]), hashes)
     keep = (left >= width) | ((place == 0) & (counts[owner] < width))
     return owner[keep], hashes[keep]
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each range, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
