@@ -17,15 +17,17 @@ from sendlens.functions import activity_band, clicked_flag, distinct_days_in_mon
 K = ["user_id", "month", "product"]
 
 
-def user_campaign_rollup(facts: DataFrame) -> DataFrame:
+def user_campaign_rollup(facts: DataFrame, sender: str = "product") -> DataFrame:
     """One row per (user_id, month, product, campaign) of the facts.
 
+    ``sender`` may name another column to keep apart than the product.
+
     messages and delivered_messages count fact rows; clicks sums per-fact
     clicks (NULL when all are NULL); any_delivered and any_clicked say whether
     any fact was delivered or had a positive click count. NULL keys form
     their own groups.
     """
-    return facts.groupBy(*K, "campaign").agg(
+    return facts.groupBy("user_id", "month", sender, "campaign").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("delivered")).alias("delivered_messages"),
         F.sum("clicks").alias("clicks"),
@@ -34,6 +36,17 @@ def user_campaign_rollup(facts: DataFrame) -> DataFrame:
     )
 
 
+def merged_rollup(rollups: DataFrame, keys: list[str]) -> DataFrame:
+    """Rollups of separate messages as one, per ``keys``."""
+    return rollups.groupBy(*keys).agg(
+        F.sum("messages").alias("messages"),
+        F.sum("delivered_messages").alias("delivered_messages"),
+        F.sum("clicks").alias("clicks"),
+        F.bool_or("any_delivered").alias("any_delivered"),
+        F.bool_or("any_clicked").alias("any_clicked"),
+    )
+
+
 def active_days(activity: DataFrame) -> DataFrame:
     """Distinct activity days per (user_id, month, product) of the staged activity log.
 

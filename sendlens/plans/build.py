@@ -1,41 +1,46 @@
 """Jobs that write tables: staging, the facts, each mart, and the full rebuild of all four.
 
-Outputs go to the folder the caller names, or by default to one under the
-shared work root (``spark.checkpoint.dir``) that belongs to the source folder.
-A rerun replaces the earlier output, so read a returned table before running
-its job again.
+Outputs go to a :class:`~sendlens.sources.store.Store` in the folder the caller
+names, or by default in one under the shared work root (``spark.checkpoint.dir``)
+that belongs to the source folder. A rerun replaces the earlier output once it has
+succeeded; a table returned before stays readable.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.operators import audience, marts, staging
 from sendlens.plans import inputs, jobs
-from sendlens.sources import readers, schemas, workspace, writers
+from sendlens.sources import readers, schemas, workspace
+from sendlens.sources.store import Store, in_few_files
+
 
+def _store(spark: SparkSession, source_dir: str, output_dir: str | None, purpose: str) -> Store:
+    return Store(spark, output_dir or workspace.default_output_dir(spark, source_dir, purpose))
 
-def _output_dir(spark: SparkSession, source_dir: str, output_dir: str | None, purpose: str) -> str:
-    return output_dir.rstrip("/") if output_dir else workspace.default_output_dir(spark, source_dir, purpose)
+
+def _replaced(store: Store, name: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
+    return store.read(name, store.replace({name: rows}, by_month=by_month))
 
 
 def stage_messages(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and type the message log and write the staged messages table.
 
     Returns the written table. A missing required column or an invalid
-    ``dispatched_at`` fails the job before anything is replaced.
+    ``dispatched_at`` fails the job and leaves the earlier table as it was.
     """
-    out = _output_dir(spark, source_dir, output_dir, "staged-messages")
-    writers.write_table(inputs.staged_messages(spark, source_dir), out)
-    return spark.read.schema(schemas.STAGED_MESSAGES).parquet(out)
+    store = _store(spark, source_dir, output_dir, "staged-messages")
+    return _replaced(store, "messages", inputs.staged_messages(spark, source_dir))
 
 
 def stage_activity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the activity log to calendar days and months and write the staged activity table."""
-    out = _output_dir(spark, source_dir, output_dir, "staged-activity")
-    writers.write_table(inputs.staged_activity(spark, source_dir), out)
-    return spark.read.schema(schemas.STAGED_ACTIVITY).parquet(out)
+    store = _store(spark, source_dir, output_dir, "staged-activity")
+    return _replaced(store, "activity", inputs.staged_activity(spark, source_dir))
 
 
 def compute_marts(segmented: DataFrame) -> dict[str, DataFrame]:
@@ -69,15 +74,13 @@ def segmented_inputs(messages_raw: DataFrame, mapping: DataFrame, activity_raw:
 
 def row_counts(spark: SparkSession, marts_dir: str, names=schemas.MART_NAMES) -> DataFrame:
     """(mart, row_count) of stored marts, counted from the written files."""
+    store = Store(spark, marts_dir)
+    commit = store.commit()
     parts = [
-        readers.read_mart(spark, marts_dir, n).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(n).alias("mart"), "row_count")
+        store.read(n, commit).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("mart"), "row_count")
         for n in names
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def build_marts(
@@ -86,71 +89,89 @@ def build_marts(
     mapping: DataFrame,
     activity_raw: DataFrame,
     marts_dir: str,
+    notes: dict | None = None,
 ) -> DataFrame:
     """Full rebuild of the four marts into ``marts_dir``; returns (mart, row_count).
 
     The segmented rollup is written once to a scratch folder under the work
     root, which cuts the lineage (a lost executor recomputes from it, not
     from the raw logs) and lets all four marts read it instead of the raw
-    logs. Each mart replaces its previous output as a whole, so a rerun
-    after a stop at any point leaves the same marts. Marts are partitioned
-    by month, the layout :class:`~sendlens.plans.refresh.MonthRefresher`
-    keeps current, so report month filters prune whole partitions. The
-    scratch folder is removed at the end.
+    logs. The marts replace their previous output together, so a job that
+    fails or stops at any point leaves the earlier four. They are kept by
+    month, so report month filters prune whole folders. The scratch folder
+    is removed at the end.
     """
     scratch = workspace.new_work_dir(spark, "build-scratch")
     try:
-        writers.write_table(segmented_inputs(messages_raw, mapping, activity_raw), scratch)
-        segmented = spark.read.parquet(scratch)
-        for name, df in compute_marts(segmented).items():
-            writers.write_marts_table(df.select(*schemas.MART_SCHEMAS[name].fieldNames()), f"{marts_dir}/{name}")
+        segmented_inputs(messages_raw, mapping, activity_raw).write.parquet(scratch)
+        built = compute_marts(spark.read.parquet(scratch))
+        Store(spark, marts_dir).replace({n: in_few_files(df) for n, df in built.items()}, notes, by_month=True)
     finally:
         workspace.remove_own_dir(spark, scratch)
     return row_counts(spark, marts_dir)
 
 
-def build_campaign_marts(
-    spark: SparkSession, source_dir: str, marts_dir: str | None = None
-) -> DataFrame:
+def _source_files(spark: SparkSession, source_dir: str) -> str:
+    names = ("message_log", "account_products", "user_activity")
+    return workspace.fingerprint(spark, [f"{source_dir.rstrip('/')}/{name}.parquet" for name in names])
+
+
+def build_campaign_marts(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Stage the three raw inputs in ``source_dir``, rebuild the four marts, report row counts."""
-    out = _output_dir(spark, source_dir, marts_dir, "marts")
+    sources = _source_files(spark, source_dir)  # before reading, so that a change meanwhile is noticed later
     return build_marts(
         spark,
         readers.read_message_log(spark, source_dir),
         readers.read_account_products(spark, source_dir),
         readers.read_user_activity(spark, source_dir),
-        out,
+        marts_dir or workspace.default_output_dir(spark, source_dir, "marts"),
+        {"sources": sources},
     )
 
 
+def current_marts(spark: SparkSession, source_dir: str) -> str:
+    """The folder of the marts of the tables in ``source_dir``, built only if these have changed.
+
+    The store notes which files the marts were built from. As long as the tables consist of the
+    same files, nobody reads them again.
+    """
+    marts_dir = workspace.default_output_dir(spark, source_dir, "marts")
+    if Store(spark, marts_dir).commit().notes.get("sources") != _source_files(spark, source_dir):
+        build_campaign_marts(spark, source_dir, marts_dir)
+    return marts_dir
+
+
 def build_marts_from_export(
     spark: SparkSession, messages_dir: str, activity_dir: str, mapping: DataFrame, marts_dir: str
 ) -> DataFrame:
-    """Rebuild the marts from exports in parts: a folder per dispatch date, and several activity files."""
-    return build_marts(
-        spark,
-        readers.scan_partitioned_messages(spark, messages_dir),
-        mapping,
-        readers.scan_activity_files(spark, activity_dir),
-        marts_dir,
-    )
+    """Rebuild the marts from an export in parts and return their rows per month.
+
+    Messages lie in a folder per dispatch date, each with one file ``data_0.parquet``, activity in
+    files ``activity_data_*.parquet``. Other files there are not read. Returns
+    (mart, month, row_count) for each month that a mart holds.
+    """
+    messages = readers.scan_partitioned_messages(spark, messages_dir)
+    build_marts(spark, messages, mapping, readers.scan_activity_files(spark, activity_dir), marts_dir)
+    counts = [
+        readers.read_mart(spark, marts_dir, name).groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("mart"), "month", "row_count")
+        for name in schemas.MART_NAMES
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- one table at a time
 
 
 def message_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the fact table, partitioned by month, and return it."""
-    out = _output_dir(spark, source_dir, output_dir, "message-facts")
-    facts = jobs.message_facts(spark, source_dir)
-    writers.write_partitioned_months(facts, out, replace_all=True)
-    return spark.read.schema(facts.schema).parquet(out).select(*facts.columns)
+    """Write the fact table, kept by month, and return it."""
+    store = _store(spark, source_dir, output_dir, "message-facts")
+    return _replaced(store, "message_facts", jobs.message_facts(spark, source_dir), by_month=True)
 
 
 def _write_mart(spark: SparkSession, source_dir: str, marts_dir: str | None, name: str, mart: DataFrame) -> DataFrame:
-    out = _output_dir(spark, source_dir, marts_dir, "marts")
-    writers.write_marts_table(mart.select(*schemas.MART_SCHEMAS[name].fieldNames()), f"{out}/{name}")
-    return readers.read_mart(spark, out, name)
+    store = _store(spark, source_dir, marts_dir, "single-marts")
+    return _replaced(store, name, in_few_files(mart), by_month=True)
 
 
 def monthly_metrics(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:

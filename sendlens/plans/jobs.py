@@ -221,91 +221,116 @@ def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reports over lazily computed marts
+# ---------------------------------------------------------------- reports over the marts in ``marts_dir``, or computed on the spot
 
 
-def monthly_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+def _mart(spark: SparkSession, source_dir: str, name: str, marts_dir: str | None) -> DataFrame:
+    return readers.read_mart(spark, marts_dir, name) if marts_dir else globals()[name](spark, source_dir)
+
+
+def monthly_overview(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Reported delivered volume and costs for every month; no filter applies."""
     return reports.monthly_overview(
-        monthly_metrics(spark, source_dir),
+        _mart(spark, source_dir, "monthly_metrics", marts_dir),
         readers.read_delivery_overrides(spark, source_dir),
         readers.read_sent_totals(spark, source_dir),
     )
 
 
-def monthly_overview_text(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_overview_text(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The monthly overview as chart labels ('2.5M', '$1,234')."""
-    return reports.monthly_overview_text(monthly_overview(spark, source_dir))
+    return reports.monthly_overview_text(monthly_overview(spark, source_dir, marts_dir))
 
 
-def available_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def available_months(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Months a report user can choose, with long labels."""
-    return reports.available_months(funnel_by_product(spark, source_dir))
+    return reports.available_months(_mart(spark, source_dir, "funnel_by_product", marts_dir))
 
 
-def available_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def available_products(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Products a report user can choose."""
-    return reports.available_products(funnel_by_product(spark, source_dir))
+    return reports.available_products(_mart(spark, source_dir, "funnel_by_product", marts_dir))
 
 
 def funnel_report(
-    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+    spark: SparkSession,
+    source_dir: str,
+    selection: C.Selection = C.STANDARD_SELECTION,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """Users messaged and reached per product over the chosen months, total last."""
-    return reports.funnel_report(funnel_by_product(spark, source_dir), selection.months)
+    return reports.funnel_report(_mart(spark, source_dir, "funnel_by_product", marts_dir), selection.months)
 
 
 def engagement_report(
-    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+    spark: SparkSession,
+    source_dir: str,
+    selection: C.Selection = C.STANDARD_SELECTION,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """Activity band by frequency band for the chosen months and products."""
     return reports.engagement_report(
-        nudge_vs_activity(spark, source_dir), selection.months, selection.products
+        _mart(spark, source_dir, "nudge_vs_activity", marts_dir), selection.months, selection.products
     )
 
 
 def funnel_report_text(
-    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+    spark: SparkSession,
+    source_dir: str,
+    selection: C.Selection = C.STANDARD_SELECTION,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """The funnel report as display text."""
-    return reports.funnel_report_text(funnel_report(spark, source_dir, selection))
+    return reports.funnel_report_text(funnel_report(spark, source_dir, selection, marts_dir))
 
 
 def engagement_report_text(
-    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+    spark: SparkSession,
+    source_dir: str,
+    selection: C.Selection = C.STANDARD_SELECTION,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """The engagement table as display text."""
-    return reports.engagement_report_text(engagement_report(spark, source_dir, selection))
+    return reports.engagement_report_text(engagement_report(spark, source_dir, selection, marts_dir))
 
 
 def engagement_stack(
-    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+    spark: SparkSession,
+    source_dir: str,
+    selection: C.Selection = C.STANDARD_SELECTION,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """Stacked-bar data of the engagement table."""
     return reports.engagement_stack(
-        nudge_vs_activity(spark, source_dir), selection.months, selection.products
+        _mart(spark, source_dir, "nudge_vs_activity", marts_dir), selection.months, selection.products
     )
 
 
-def engagement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def engagement_by_month(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """The engagement table month by month for all known products."""
-    return reports.engagement_by_month(nudge_vs_activity(spark, source_dir))
+    return reports.engagement_by_month(_mart(spark, source_dir, "nudge_vs_activity", marts_dir))
 
 
 def campaign_report(
-    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+    spark: SparkSession,
+    source_dir: str,
+    selection: C.Selection = C.STANDARD_SELECTION,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """Per campaign over the chosen months and products."""
     return reports.campaign_report(
-        campaign_perf(spark, source_dir), selection.months, selection.products
+        _mart(spark, source_dir, "campaign_perf", marts_dir), selection.months, selection.products
     )
 
 
 def campaign_report_text(
-    spark: SparkSession, source_dir: str, selection: C.Selection = C.STANDARD_SELECTION
+    spark: SparkSession,
+    source_dir: str,
+    selection: C.Selection = C.STANDARD_SELECTION,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """The campaign report as display text."""
-    return reports.campaign_report_text(campaign_report(spark, source_dir, selection))
+    return reports.campaign_report_text(campaign_report(spark, source_dir, selection, marts_dir))
 
 
 def campaign_report_by_name(
@@ -327,6 +352,6 @@ def product_monthly_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.product_monthly_costs(inputs.message_rows(spark, source_dir))
 
 
-def funnel_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def funnel_month_over_month(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Users reached per product and month against the previous calendar month."""
-    return reports.funnel_month_over_month(funnel_by_product(spark, source_dir))
+    return reports.funnel_month_over_month(_mart(spark, source_dir, "funnel_by_product", marts_dir))

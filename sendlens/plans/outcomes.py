@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sendlens.functions import month_start
 from sendlens.operators import outcomes
 from sendlens.plans import inputs
-from sendlens.sources import workspace, writers
+from sendlens.sources import workspace
+from sendlens.sources.store import Store
 
 
 def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,12 +42,13 @@ def activity_after_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repair_activity_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the repaired activity rows and, apart from them, the unusable ones; return both.
 
-    The tables are ``repaired`` and ``quarantined`` under ``output_dir``; a rerun replaces them.
+    The tables are ``repaired`` and ``quarantined`` under ``output_dir``; a rerun replaces both together.
     """
-    out = (output_dir or workspace.default_output_dir(spark, source_dir, "activity-repair")).rstrip("/")
+    store = Store(spark, output_dir or workspace.default_output_dir(spark, source_dir, "activity-repair"))
     rows = outcomes.repair_activity(inputs.staged_activity(spark, source_dir), inputs.mapping(spark, source_dir))
-    writers.write_table(rows.where("reason is null").drop("reason"), f"{out}/repaired")
-    writers.write_table(rows.where("reason is not null"), f"{out}/quarantined")
-    repaired = spark.read.schema(rows.drop("reason").schema).parquet(f"{out}/repaired")
-    quarantined = spark.read.schema(rows.schema).parquet(f"{out}/quarantined")
-    return repaired.withColumn("reason", F.lit(None).cast("string")).union(quarantined)
+    written = store.replace({
+        "repaired": rows.where("reason is null").drop("reason"),
+        "quarantined": rows.where("reason is not null"),
+    })
+    repaired = store.read("repaired", written).withColumn("reason", F.lit(None).cast("string"))
+    return repaired.union(store.read("quarantined", written))

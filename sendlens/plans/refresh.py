@@ -1,62 +1,72 @@
 """Incremental refresh: keep month-partitioned outputs current as batches arrive.
 
-Each arriving batch is first *landed*: its typed rows are written under
-``landing/<kind>/batch_id=<id>/month=<month>/``. Writing a batch replaces
-that batch's folder, so landing the same batch twice (a replay after a
-restart) leaves one copy. Then every month the batch touched is recomputed
-from all landed rows of that month, and only those months' partitions of
-each output are replaced (dynamic partition overwrite). Late rows for a
-finished month therefore update that month, other months stay untouched,
-and the result after the last batch equals a full rebuild for any batch
-split. A change to the product mapping recomputes every month.
-
-The cost of a batch grows with the months it touches, not with the history.
+Each arriving batch is reduced to totals that can be added to others: message counts, clicks and
+flags per user, month, account and campaign, and a mask of active days per user, month and product.
+They join the totals of earlier batches, and every month the batch touched is recomputed from these
+totals alone. So a late batch reads its own rows and one row per user and campaign of its months,
+never the messages of a whole month again.
+
+Accounts are kept apart in the totals, and products are attached afterwards. A change to the
+product mapping therefore recomputes all months from the totals too.
+
+A batch's totals, all outputs and the batch's number become visible in one commit. After the last
+batch the outputs equal a full rebuild for any batch split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sendlens.functions import day_bit, month_start, total_clicks
 from sendlens.operators import audience, staging
 from sendlens.plans.build import compute_marts
-from sendlens.sources import schemas, workspace, writers
-
-ACTIVE_DAYS = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("product", T.StringType()),
-        T.StructField("days", T.LongType()),
-    ]
-)
+from sendlens.sources import schemas, workspace
+from sendlens.sources.store import Commit, Store, Table, in_few_files
+
+
+def _schema(**kinds: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
+
+
+ACTIVE_DAYS = _schema(user_id=T.StringType(), month=T.DateType(), product=T.StringType(), days=T.LongType())
 OUTPUT_SCHEMAS = {**schemas.MART_SCHEMAS, "active_days": ACTIVE_DAYS}
 _MART_SET = set(schemas.MART_NAMES)
 
-_LANDED = {
-    "message": T.StructType(
-        schemas.STAGED_MESSAGES.fields
-        + [T.StructField("batch_id", T.LongType()), T.StructField("month", T.DateType())]
-    ),
-    "activity": T.StructType(
-        [f for f in schemas.STAGED_ACTIVITY.fields if f.name != "month"]
-        + [T.StructField("batch_id", T.LongType()), T.StructField("month", T.DateType())]
+ACCOUNTS = ["user_id", "month", "business_id", "campaign"]
+TOTALS = {
+    "message_totals": _schema(
+        **dict.fromkeys(("user_id", "business_id", "campaign"), T.StringType()), month=T.DateType(),
+        **dict.fromkeys(("messages", "delivered_messages", "clicks"), T.LongType()),
+        **dict.fromkeys(("any_delivered", "any_clicked"), T.BooleanType()),
     ),
+    "activity_totals": _schema(user_id=T.StringType(), month=T.DateType(), product=T.StringType(), day_mask=T.LongType()),
 }
+#: A month's totals are merged into one part once so many batches have touched it.
+MOST_PARTS = 16
+
+
+def message_totals(staged: DataFrame) -> DataFrame:
+    """Staged messages per user, month, account and campaign."""
+    timed = staged.withColumns({"month": month_start("dispatched_at"), "clicks": total_clicks("button_responses", "link_clicks")})
+    return audience.user_campaign_rollup(timed, "business_id")
+
+
+def activity_totals(staged: DataFrame) -> DataFrame:
+    """The active days of each user, month and product as a mask of days of the month."""
+    return staged.groupBy(*audience.K).agg(F.bit_or(day_bit("activity_date")).alias("day_mask"))
 
 
 class MonthRefresher:
-    """Lands batches and recomputes the touched months of the chosen outputs.
+    """Adds batches to stored totals and recomputes the touched months of the chosen outputs.
 
-    ``state_dir`` (on shared storage) holds the landed rows and the mapping
-    fingerprint. Outputs live in ``outputs_dir`` (default
-    ``<state_dir>/outputs``) as ``<outputs_dir>/<name>``, partitioned by
-    month: the layout the full build writes, so reports read either. A
-    month is always recomputed from the rows landed here, so the landing
-    must have received every batch of a month for its outputs to be whole.
+    ``state_dir`` (on shared storage) is a :class:`~sendlens.sources.store.Store` with the totals
+    and the outputs, so reports read it like the marts of a full build. It must have received
+    every batch of a month for that month to be whole.
 
     ``mapping`` is a table or a function that reads it. Give a function where
     the mapping's files may be replaced while batches arrive: it is called
@@ -69,11 +79,9 @@ class MonthRefresher:
         state_dir: str,
         mapping: DataFrame | Callable[[], DataFrame],
         outputs: Iterable[str] = schemas.MART_NAMES,
-        outputs_dir: str | None = None,
     ):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.outputs_dir = (outputs_dir or f"{self.state_dir}/outputs").rstrip("/")
+        self.store = Store(spark, state_dir)
         self._mapping = mapping
         self.outputs = tuple(outputs)
         self.query = None
@@ -87,134 +95,109 @@ class MonthRefresher:
         mapping = self._mapping() if callable(self._mapping) else self._mapping
         return mapping.select("business_id", "product")
 
-    # ------------------------------------------------------------ paths
-
-    def landing(self, kind: str) -> str:
-        return f"{self.state_dir}/landing/{kind}"
+    def read_output(self, name: str) -> DataFrame:
+        return self.store.read(name, schema=OUTPUT_SCHEMAS[name])
 
-    def output_path(self, name: str) -> str:
-        return f"{self.outputs_dir}/{name}"
+    def has_landed(self) -> bool:
+        """Whether any batch has arrived yet."""
+        return self.store.commit().number > 0
 
-    def read_output(self, name: str) -> DataFrame:
-        schema = OUTPUT_SCHEMAS[name]
-        path = self.output_path(name)
-        if not workspace.path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-    def _landed(self, kind: str) -> DataFrame:
-        path = self.landing(kind)
-        if not workspace.path_exists(self.spark, path):
-            return self.spark.createDataFrame([], _LANDED[kind])
-        return self.spark.read.schema(_LANDED[kind]).parquet(path)
-
-    # ------------------------------------------------------------ landing
-
-    def land(self, kind: str, staged: DataFrame, batch_id: int) -> None:
-        """Write one batch's typed rows, replacing any earlier copy of the same batch."""
-        month_col = "dispatched_at" if kind == "message" else "activity_date"
-        rows = staged.withColumn("month", F.trunc(F.to_date(month_col), "month"))
-        (
-            rows.write.mode("overwrite")
-            .partitionBy("month")
-            .parquet(f"{self.landing(kind)}/batch_id={int(batch_id)}")
-        )
-
-    def batch_months(self, batch_id: int) -> list:
-        """The months touched by a landed batch (a handful of calendar months)."""
-        months = set()
-        for kind in ("message", "activity"):
-            landed = self._landed(kind).where(F.col("batch_id") == int(batch_id))
-            months |= {r.month for r in landed.select("month").distinct().collect()}
-        return sorted(months, key=lambda m: (m is None, m))
-
-    # ------------------------------------------------------------ recompute
-
-    def _mapping_fingerprint(self) -> DataFrame:
+    def _mapping_fingerprint(self) -> str:
         h = F.xxhash64(F.coalesce("business_id", F.lit("\u0000")), F.coalesce("product", F.lit("\u0000")))
-        return self.mapping.agg(
-            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).alias("hash")
-        )
+        return str(tuple(self.mapping.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)"))).first()))
 
-    def apply_mapping_change(self) -> bool:
-        """Recompute every month if the mapping is not the one last applied; returns whether it was not.
+    # ------------------------------------------------------------ batches
 
-        The fingerprint is taken before the refresh, so a change during it is caught the next time.
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch of the tagged union of both logs."""
+        self.add(*(batch.where(F.col("kind") == kind).drop("kind") for kind in ("message", "activity")), batch_id)
+
+    def add(self, messages: DataFrame | None, activity: DataFrame | None, batch_id: int) -> None:
+        """Count one batch of raw rows of either log and refresh what it touched.
+
+        Batches come in ascending order of ``batch_id``; one that is delivered again changes nothing.
         """
-        path = f"{self.state_dir}/mapping_fingerprint"
-        fingerprint = self._mapping_fingerprint()
-        current = fingerprint.collect()
-        if workspace.path_exists(self.spark, path) and self.spark.read.parquet(path).collect() == current:
+        before = self.store.commit()
+        if before.notes.get("batch", -1) >= batch_id:
+            return
+        arrived = {}
+        if messages is not None:
+            arrived["message_totals"] = message_totals(staging.stage_messages(messages))
+        if activity is not None:
+            arrived["activity_totals"] = activity_totals(staging.stage_activity(activity))
+        new = {name: self.store.write(name, in_few_files(rows), by_month=True) for name, rows in arrived.items()}
+        touched = {f.month for table in new.values() for f in table.folders}
+        for name, table in new.items():
+            table.folders += before.tables[name].folders if name in before.tables else []
+        self._refresh(before, new, touched, {"batch": batch_id})
+
+    def apply_mapping_change(self) -> bool:
+        """Recompute every month if the mapping is not the one last applied; returns whether it was not."""
+        before = self.store.commit()
+        if before.notes.get("mapping") == self._mapping_fingerprint():
             return False
-        self.refresh(None)
-        writers.write_table(self.spark.createDataFrame(current, fingerprint.schema), path)
+        self._refresh(before, {}, set(), {})
         return True
 
-    def has_landed(self) -> bool:
-        """Whether any batch has arrived yet."""
-        return any(workspace.path_exists(self.spark, self.landing(kind)) for kind in _LANDED)
-
-    def _in_months(self, df: DataFrame, months) -> DataFrame:
-        if months is None:
-            return df
-        present = [m for m in months if m is not None]
-        cond = F.col("month").isin(present) if present else F.lit(False)
-        if any(m is None for m in months):
-            cond = cond | F.col("month").isNull()
-        return df.where(cond)
-
-    def compute(self, months=None) -> dict[str, DataFrame]:
-        """The chosen outputs for ``months`` (None: all months) from all landed rows."""
-        msgs = self._in_months(self._landed("message"), months).select(*schemas.STAGED_MESSAGES.fieldNames())
-        acts = self._in_months(self._landed("activity"), months).select(
-            "user_id", "product", "activity_date", "month"
-        )
-        days = audience.active_days(acts)
+    def _refresh(self, before: Commit, new: dict[str, Table], touched: set[str], notes: dict) -> None:
+        """Commit new totals, and the outputs of the touched months, or of all if the mapping has changed."""
+        # Taken before the mapping is applied, so that a change during the refresh is caught the next time.
+        mapping = self._mapping_fingerprint()
+        totals = {name: table for name, table in before.tables.items() if name in TOTALS} | new
+        if before.notes.get("mapping") != mapping:
+            touched = {f.month for table in totals.values() for f in table.folders}
+        scratch = workspace.new_work_dir(self.spark, "refresh-scratch")
+        try:
+            changed = self._merged_parts(totals, touched)
+            outputs = self.compute(totals | changed, touched, scratch) if touched else {}
+            for name, rows in outputs.items():
+                changed[name] = self.store.write(name, in_few_files(rows), by_month=True)
+                changed[name].folders += before.tables[name].outside(touched) if name in before.tables else []
+            self.store.publish(before, new | changed, notes | {"mapping": mapping})
+        finally:
+            workspace.remove_own_dir(self.spark, scratch)
+
+    def _read_totals(self, totals: dict[str, Table], name: str, months: set[str]) -> DataFrame:
+        """The totals of some months, one row per key."""
+        held = [f for f in totals[name].folders if f.month in months] if name in totals else []
+        parts = self.store.read(name, Commit(tables={name: Table(TOTALS[name].jsonValue(), held)}), TOTALS[name])
+        if name == "message_totals":
+            return audience.merged_rollup(parts, ACCOUNTS)
+        return parts.groupBy(*audience.K).agg(F.bit_or("day_mask").alias("day_mask"))
+
+    def _merged_parts(self, totals: dict[str, Table], touched: set[str]) -> dict[str, Table]:
+        """Tables in which touched months with many parts have one each."""
+        out = {}
+        for name, table in totals.items():
+            parts = [f.month for f in table.folders]
+            crowded = {month for month in touched if parts.count(month) > MOST_PARTS}
+            if crowded:
+                out[name] = self.store.write(name, in_few_files(self._read_totals(totals, name, crowded)), by_month=True)
+                out[name].folders += table.outside(crowded)
+        return out
+
+    def compute(self, totals: dict[str, Table], months: set[str], scratch: str) -> dict[str, DataFrame]:
+        """The chosen outputs for ``months``; what the marts share is computed once, in ``scratch``."""
+        days = self._read_totals(totals, "activity_totals", months)
+        days = days.select(*audience.K, F.coalesce(F.bit_count("day_mask"), F.lit(0)).cast("long").alias("days"))
         out: dict[str, DataFrame] = {}
         if _MART_SET & set(self.outputs):
-            facts = staging.message_facts(msgs, self.mapping)
-            seg = audience.segmented_rollup(audience.user_campaign_rollup(facts), days)
-            marts = compute_marts(seg)
-            out.update({k: v for k, v in marts.items() if k in self.outputs})
+            accounts = self._read_totals(totals, "message_totals", months)
+            rollup = audience.merged_rollup(staging.attach_product(accounts, self.mapping), [*audience.K, "campaign"])
+            audience.segmented_rollup(rollup, days).write.parquet(scratch)
+            marts = compute_marts(self.spark.read.parquet(scratch))
+            out.update({name: df for name, df in marts.items() if name in self.outputs})
         if "active_days" in self.outputs:
             out["active_days"] = days.select(*ACTIVE_DAYS.fieldNames())
         return out
 
-    def refresh(self, months=None) -> None:
-        """Replace the given months (None: everything) of every output."""
-        for name, df in self.compute(months).items():
-            if name in _MART_SET:
-                writers.write_marts_table(df, self.output_path(name), replace_all=months is None)
-            else:
-                writers.write_partitioned_months(df, self.output_path(name), replace_all=months is None)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch of the tagged union of both logs and refresh what it touched."""
-        batch.persist()
-        try:
-            msgs = batch.where(F.col("kind") == "message").drop("kind")
-            acts = batch.where(F.col("kind") == "activity").drop("kind")
-            self.land("message", staging.stage_messages(msgs), batch_id)
-            self.land("activity", staging.stage_activity(acts), batch_id)
-        finally:
-            batch.unpersist()
-        if not self.apply_mapping_change():
-            months = self.batch_months(batch_id)
-            if months:
-                self.refresh(months)
-
     def row_counts(self) -> DataFrame:
         """(mart, row_count) of the stored outputs."""
         parts = [
-            self.read_output(n).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(n).alias("mart"), "row_count"
-            )
+            self.read_output(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("mart"), "row_count")
             for n in self.outputs
         ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
 
 def batch_handler(refresher: MonthRefresher) -> Callable[[DataFrame, int], None]:

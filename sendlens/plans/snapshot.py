@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sendlens import config as C
 from sendlens.operators import reports
-from sendlens.plans.build import build_campaign_marts
-from sendlens.sources import readers, workspace, writers
+from sendlens.plans.build import current_marts
+from sendlens.sources import readers, workspace
+from sendlens.sources.store import Store
 
 REPORT_NAMES = ("monthly_overview", "funnel_report", "engagement_report", "campaign_report")
 
@@ -21,7 +22,7 @@ def write_reports(
     reports_dir: str,
     selection: C.Selection = C.STANDARD_SELECTION,
 ) -> DataFrame:
-    """Compute the four reports from the stored marts and write them; returns (report, row_count).
+    """Compute the four reports from the stored marts and write them together; returns (report, row_count).
 
     Each report is written as a single ordered file (reports are a few
     hundred rows at most), so readers see the stated row order.
@@ -39,10 +40,10 @@ def write_reports(
             mart("campaign_perf"), selection.months, selection.products
         ),
     }
-    for name, df in out.items():
-        writers.write_table(df.coalesce(1), f"{reports_dir}/{name}")
+    store = Store(spark, reports_dir)
+    written = store.replace({name: df.coalesce(1) for name, df in out.items()})
     parts = [
-        spark.read.parquet(f"{reports_dir}/{n}")
+        store.read(n, written)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("report"), "row_count")
         for n in REPORT_NAMES
@@ -64,14 +65,11 @@ def dashboard_snapshot(
 
     ``source_dir`` holds the two monthly lookup tables (a missing
     ``sent_totals`` falls back without error). When ``marts_dir`` is not
-    given, the marts are first rebuilt from the raw tables in
-    ``source_dir`` into a fresh folder; the reports then read only the
-    stored marts.
+    given, the marts kept for ``source_dir`` are used, and built first if
+    its raw tables have changed since.
     """
-    if marts_dir is None:
-        marts_dir = workspace.new_work_dir(spark, "marts")
-        build_campaign_marts(spark, source_dir, marts_dir)
-    reports_dir = reports_dir or workspace.new_work_dir(spark, "reports")
+    marts_dir = marts_dir or current_marts(spark, source_dir)
+    reports_dir = reports_dir or workspace.default_output_dir(spark, source_dir, "reports")
     return write_reports(
         spark,
         marts_dir,

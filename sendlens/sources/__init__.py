@@ -13,9 +13,10 @@ from sendlens.sources.readers import (
 )
 from sendlens.sources.schemas import require_columns
 from sendlens.sources.workspace import new_work_dir, remove_own_dir, work_root
-from sendlens.sources.writers import write_marts_table, write_partitioned_months, write_table
+from sendlens.sources.store import Store
 
 __all__ = [
+    "Store",
     "new_work_dir",
     "read_account_products",
     "read_delivery_overrides",
@@ -29,7 +30,4 @@ __all__ = [
     "require_columns",
     "scan_partitioned_messages",
     "work_root",
-    "write_marts_table",
-    "write_partitioned_months",
-    "write_table",
 ]

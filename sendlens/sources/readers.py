@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sendlens.sources import schemas
+from sendlens.sources.store import Store
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,27 +62,21 @@ def read_sent_totals(spark: SparkSession, source_dir: str) -> DataFrame | None:
     return df.select(df["month"].cast("date"), df["total_sent"].cast("long"))
 
 
-def scan_partitioned_messages(
-    spark: SparkSession, root: str, file_name: str = "*.parquet"
-) -> DataFrame:
+def scan_partitioned_messages(spark: SparkSession, root: str, file_name: str = "data_0.parquet") -> DataFrame:
     """Read a message export laid out as ``<root>/dispatch_date=<date>/<file>``.
 
-    Only files matching ``file_name`` in each partition are read (an export may
-    keep only its first file, ``data_0.parquet``); ``dispatch_date`` is kept as
-    a column and date filters on it prune whole partitions.
+    Only the file of that name in each folder is input (a pattern takes several); ``dispatch_date``
+    becomes a column and filters on it skip whole folders.
     """
     root = root.rstrip("/")
     return spark.read.option("basePath", root).parquet(f"{root}/dispatch_date=*/{file_name}")
 
 
-def scan_activity_files(spark: SparkSession, root: str, file_name: str = "*.parquet") -> DataFrame:
-    """Read an activity export that lies in several files ``<root>/<file>``."""
+def scan_activity_files(spark: SparkSession, root: str, file_name: str = "activity_data_*.parquet") -> DataFrame:
+    """Read an activity export that lies in several files ``<root>/<file>``; other files are not input."""
     return spark.read.parquet(f"{root.rstrip('/')}/{file_name}")
 
 
 def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
     """Read a stored mart by name with its declared schema."""
-    schema = schemas.MART_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{marts_dir.rstrip('/')}/{name}").select(
-        *schema.fieldNames()
-    )
+    return Store(spark, marts_dir).read(name, schema=schemas.MART_SCHEMAS[name])

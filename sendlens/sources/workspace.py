@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +58,65 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_sizes(spark: SparkSession, path: str, deep: bool = False) -> dict[str, int]:
+    """The files in a folder with their sizes, by path within it; none if it does not exist."""
+    return {name: size for name, size, _ in _files(spark, path, deep)}
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Changes whenever a file of these tables is added, removed or written anew."""
+    known = hashlib.sha256()
+    for path in paths:
+        for file in sorted(_files(spark, path, deep=True)):
+            known.update(repr((path, *file)).encode())
+    return known.hexdigest()
+
+
+def _files(spark: SparkSession, path: str, deep: bool) -> list[tuple[str, int, int]]:
+    """(path within the folder, bytes, time of change) of each file; of a file, itself."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    root, found, out = fs.getFileStatus(p).getPath().toUri().getPath(), fs.listFiles(p, deep), []
+    while found.hasNext():
+        status = found.next()
+        name = status.getPath().toUri().getPath()[len(root) :].lstrip("/")
+        out.append((name, status.getLen(), status.getModificationTime()))
+    return out
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all; FileExistsError if it is there."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    part = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(part)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    try:
+        # Unlike the file system's own rename, this one never replaces a file.
+        context.rename(part, p, spark.sparkContext._gateway.new_array(rename, 0))
+    except Py4JJavaError as error:
+        fs.delete(part, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            raise FileExistsError(path) from None
+        raise
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (scratch data only)."""
     fs, p = _fs_path(spark, path)

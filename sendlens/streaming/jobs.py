@@ -6,11 +6,11 @@ a checkpoint folder, and every sink write is idempotent per micro-batch, so
 a stop and restart at any point neither loses nor repeats a row.
 
 Small outputs (one row per month, export date or month and product) are
-kept as Structured Streaming aggregations in the state store and rewritten
-whole on each trigger; the exact funnel keeps one state row per user, stage,
+kept as Structured Streaming aggregations in the state store and replaced
+on each trigger (see :class:`~sendlens.sources.store.Store`); the exact funnel keeps one state row per user, stage,
 month and product and adds each trigger's newly seen users. Outputs keyed by user, or whose rows move between
-bands as rows arrive, are maintained by :class:`MonthRefresher`, which lands
-each micro-batch and recomputes only the months it touched.
+bands as rows arrive, are maintained by :class:`MonthRefresher`, which adds
+each micro-batch to stored totals and recomputes only the months it touched.
 
 Without ``available_now`` a job keeps running and processes batches as they
 arrive; with it, a job processes what is there and stops, which is how a
@@ -29,7 +29,8 @@ from sendlens import config as C
 from sendlens.functions import clicked_flag, percent
 from sendlens.operators import audits, marts, staging
 from sendlens.plans.refresh import MonthRefresher, batch_handler
-from sendlens.sources import schemas, writers
+from sendlens.sources import schemas
+from sendlens.sources.store import Commit, Store
 from sendlens.streaming import sources
 
 
@@ -75,9 +76,9 @@ def read_staged_messages(spark: SparkSession, output_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- small stateful aggregations
 
 
-def _overwrite_each_trigger(finish, output_dir: str):
+def _replace_each_trigger(finish, output_dir: str, name: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        writers.write_table(finish(batch), output_dir)
+        Store(batch.sparkSession, output_dir).replace({name: finish(batch).coalesce(1)})
 
     return handle
 
@@ -98,7 +99,7 @@ def monthly_metrics_stream(
         F.sum("messages").alias("messages"), F.sum("delivered_messages").alias("delivered_messages")
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(
-        _overwrite_each_trigger(marts.monthly_metrics, output_dir)
+        _replace_each_trigger(marts.monthly_metrics, output_dir, "monthly_metrics")
     )
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
 
@@ -113,7 +114,7 @@ def message_quality_stream(
     """Keep the per-export-date quality profile current; late rows update their date."""
     profile = audits.message_quality_profile(sources.message_stream(spark, messages_dir))
     writer = profile.writeStream.outputMode("complete").foreachBatch(
-        _overwrite_each_trigger(lambda df: df, output_dir)
+        _replace_each_trigger(lambda df: df, output_dir, "message_quality_profile")
     )
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
 
@@ -139,9 +140,6 @@ def _funnel_from_stage_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-_STAGE_COUNTS = "month date, product string, stage string, users long"
-
-
 def funnel_stream(
     spark: SparkSession,
     messages_dir: str,
@@ -149,7 +147,6 @@ def funnel_stream(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    increments_dir: str | None = None,
 ) -> StreamingQuery:
     """Keep funnel_by_product current with exact distinct counts.
 
@@ -160,12 +157,12 @@ def funnel_stream(
     shuffle, so a hot user or account moves one row per task, not its rows.
     In update mode a trigger emits only the keys it touched, and a key is new
     exactly when it was first seen in this trigger. Each trigger's new users
-    per month, product and stage are written as that trigger's increment
-    (replacing an earlier copy, so a replayed trigger counts once), and the
-    funnel is re-derived from the sum of all increments. A NULL user keeps
-    its group present but is not counted.
+    are added to the users counted per month, product and stage before, and
+    the trigger's number is stored in the same step, so a replayed trigger
+    counts once. To start over, name a new output folder along with a new
+    checkpoint. A NULL user keeps its group present but is not counted.
     """
-    increments = (increments_dir or f"{output_dir.rstrip('/')}_increments").rstrip("/")
+    store = Store(spark, output_dir)
     facts = staging.message_facts(
         staging.stage_messages(sources.message_stream(spark, messages_dir)), mapping
     )
@@ -184,19 +181,20 @@ def funnel_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        before = store.commit()
+        if before.notes.get("batch", -1) >= batch_id:
+            return
         new = (
             batch.where(F.col("first_seen") == F.col("last_seen"))
             .groupBy("month", "product", "stage")
             .agg(F.count("user_id").alias("users"))
         )
-        writers.write_table(new, f"{increments}/batch_id={int(batch_id)}")
-        totals = (
-            spark.read.schema(_STAGE_COUNTS)
-            .parquet(increments)
-            .groupBy("month", "product", "stage")
-            .agg(F.sum("users").alias("users"))
-        )
-        writers.write_table(_funnel_from_stage_counts(totals), output_dir)
+        known = store.read("stage_users", before, new.schema).unionByName(new)
+        totals = known.groupBy("month", "product", "stage").agg(F.sum("users").alias("users"))
+        stage_users = store.write("stage_users", totals.coalesce(1))
+        funnel = _funnel_from_stage_counts(store.read("stage_users", Commit(tables={"stage_users": stage_users})))
+        funnel = store.write("funnel_by_product", funnel.coalesce(1))
+        store.publish(before, {"stage_users": stage_users, "funnel_by_product": funnel}, {"batch": batch_id})
 
     writer = seen.writeStream.outputMode("update").foreachBatch(handle)
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
@@ -216,7 +214,7 @@ def refreshed_outputs_stream(
 ) -> MonthRefresher:
     """Keep month-partitioned outputs current from message and/or activity batches.
 
-    Both logs arrive as one tagged stream; each micro-batch is landed and its
+    Both logs arrive as one tagged stream; each micro-batch is counted and its
     months recomputed (see :class:`MonthRefresher`). Progress is checkpointed
     under ``state_dir``. A mapping that changed since the last run is applied
     at once, new batches or not; ``mapping`` may be a function that reads it

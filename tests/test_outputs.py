@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sendlens.plans import build, jobs, snapshot
 from sendlens.sources import readers, workspace
+from sendlens.sources.store import Store
 from tests import golden
 from tests.compare import assert_same_rows
 
@@ -34,7 +35,7 @@ def test_snapshot_reads_stored_marts_and_keeps_order(spark, tmp_path):
     build.build_campaign_marts(spark, tables, marts)
     counts = {r.report: r.row_count for r in snapshot.dashboard_snapshot(spark, tables, marts, out).collect()}
     assert counts == {"monthly_overview": 3, "funnel_report": 2, "engagement_report": 3, "campaign_report": 0}
-    overview = spark.read.parquet(f"{out}/monthly_overview").collect()
+    overview = Store(spark, out).read("monthly_overview").collect()
     assert [r.month for r in overview] == sorted(r.month for r in overview)
 
 
@@ -44,7 +45,7 @@ def test_snapshot_equals_lazy_reports(spark, data_root, tmp_path):
     build.build_campaign_marts(spark, tables, marts)
     snapshot.dashboard_snapshot(spark, tables, marts, out)
     for name in snapshot.REPORT_NAMES:
-        stored = spark.read.parquet(f"{out}/{name}").collect()
+        stored = Store(spark, out).read(name).collect()
         lazy = getattr(jobs, name)(spark, tables).collect()
         assert [tuple(r) for r in stored] == [tuple(r) for r in lazy], name
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sendlens.plans import jobs
 from sendlens.plans.refresh import MonthRefresher
 from sendlens.sources import readers
+from sendlens.sources.store import Store
 from sendlens.streaming import jobs as sj
 from tests import golden
 from tests.compare import assert_same_rows
@@ -45,25 +46,26 @@ def test_staging_stream_survives_restart(spark, tables, tmp_path):
     assert_same_rows(sj.read_staged_messages(spark, out).collect(), expected)
 
 
-@pytest.mark.parametrize("job,batch", [
-    (sj.monthly_metrics_stream, jobs.monthly_metrics),
-    (sj.funnel_stream, jobs.funnel_by_product),
+@pytest.mark.parametrize("job,name", [
+    (sj.monthly_metrics_stream, "monthly_metrics"),
+    (sj.funnel_stream, "funnel_by_product"),
 ])
-def test_stateful_streams_survive_restart(spark, tables, tmp_path, job, batch):
+def test_stateful_streams_survive_restart(spark, tables, tmp_path, job, name):
     src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
     mapping = readers.read_account_products(spark, tables)
     _deliver(spark, tables, src, 3, 0, 1)
     job(spark, f"{src}/*", mapping, out, ck)
     _deliver(spark, tables, src, 3, 1, 3)
     job(spark, f"{src}/*", mapping, out, ck)
-    assert_same_rows(spark.read.parquet(out).collect(), batch(spark, tables).collect())
+    assert_same_rows(Store(spark, out).read(name).collect(), getattr(jobs, name)(spark, tables).collect())
 
 
 def test_quality_stream(spark, tables, tmp_path):
     src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
     _deliver(spark, tables, src, 2, 0, 2)
     sj.message_quality_stream(spark, f"{src}/*", out, ck)
-    assert_same_rows(spark.read.parquet(out).collect(), jobs.message_quality_profile(spark, tables).collect())
+    stored = Store(spark, out).read("message_quality_profile")
+    assert_same_rows(stored.collect(), jobs.message_quality_profile(spark, tables).collect())
 
 
 def test_refreshed_marts_equal_full_build_for_any_split(spark, tables, tmp_path):
