@@ -111,14 +111,14 @@ def build_marts(
     return row_counts(spark, marts_dir)
 
 
-def _source_files(spark: SparkSession, source_dir: str) -> str:
-    names = ("message_log", "account_products", "user_activity")
+def source_files(spark: SparkSession, source_dir: str, names=("message_log", "account_products", "user_activity")) -> str:
+    """Changes whenever one of the raw tables does."""
     return workspace.fingerprint(spark, [f"{source_dir.rstrip('/')}/{name}.parquet" for name in names])
 
 
 def build_campaign_marts(spark: SparkSession, source_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Stage the three raw inputs in ``source_dir``, rebuild the four marts, report row counts."""
-    sources = _source_files(spark, source_dir)  # before reading, so that a change meanwhile is noticed later
+    sources = source_files(spark, source_dir)  # before reading, so that a change meanwhile is noticed later
     return build_marts(
         spark,
         readers.read_message_log(spark, source_dir),
@@ -136,7 +136,7 @@ def current_marts(spark: SparkSession, source_dir: str) -> str:
     same files, nobody reads them again.
     """
     marts_dir = workspace.default_output_dir(spark, source_dir, "marts")
-    if Store(spark, marts_dir).commit().notes.get("sources") != _source_files(spark, source_dir):
+    if Store(spark, marts_dir).commit().notes.get("sources") != source_files(spark, source_dir):
         build_campaign_marts(spark, source_dir, marts_dir)
     return marts_dir
 

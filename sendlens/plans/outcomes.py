@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlens.functions import month_start
-from sendlens.operators import outcomes
+from sendlens.operators import audience, outcomes, risk
 from sendlens.plans import inputs
 from sendlens.sources import workspace
 from sendlens.sources.store import Store
@@ -39,6 +41,14 @@ def activity_after_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcomes.activity_after_messages(_facts(spark, source_dir), inputs.staged_activity(spark, source_dir))
 
 
+def inactivity_risk(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
+    """How likely each user messaged in ``month`` is not to use the product in the month after."""
+    totals = audience.user_month_totals(inputs.message_rows(spark, source_dir))
+    history = risk.usage_history(totals, inputs.days(spark, source_dir))
+    store = Store(spark, workspace.new_work_dir(spark, "usage-history"))
+    return risk.inactivity_risk(store.read("history", store.replace({"history": history})), month)
+
+
 def repair_activity_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the repaired activity rows and, apart from them, the unusable ones; return both.
 

@@ -125,7 +125,7 @@ class MonthRefresher:
             arrived["message_totals"] = message_totals(staging.stage_messages(messages))
         if activity is not None:
             arrived["activity_totals"] = activity_totals(staging.stage_activity(activity))
-        new = {name: self.store.write(name, in_few_files(rows), by_month=True) for name, rows in arrived.items()}
+        new = self.store.write_all({name: in_few_files(rows) for name, rows in arrived.items()}, by_month=True)
         touched = {f.month for table in new.values() for f in table.folders}
         for name, table in new.items():
             table.folders += before.tables[name].folders if name in before.tables else []
@@ -150,9 +150,9 @@ class MonthRefresher:
         try:
             changed = self._merged_parts(totals, touched)
             outputs = self.compute(totals | changed, touched, scratch) if touched else {}
-            for name, rows in outputs.items():
-                changed[name] = self.store.write(name, in_few_files(rows), by_month=True)
-                changed[name].folders += before.tables[name].outside(touched) if name in before.tables else []
+            for name, table in self.store.write_all({n: in_few_files(rows) for n, rows in outputs.items()}, by_month=True).items():
+                table.folders += before.tables[name].outside(touched) if name in before.tables else []
+                changed[name] = table
             self.store.publish(before, new | changed, notes | {"mapping": mapping})
         finally:
             workspace.remove_own_dir(self.spark, scratch)

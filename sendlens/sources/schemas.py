@@ -95,6 +95,12 @@ MART_SCHEMAS = {
     "campaign_perf": CAMPAIGN_PERF,
 }
 MART_NAMES = tuple(MART_SCHEMAS)
+MART_KEYS = {
+    "monthly_metrics": ["month"],
+    "funnel_by_product": ["month", "product"],
+    "nudge_vs_activity": ["month", "product", "active_bucket"],
+    "campaign_perf": ["month", "product", "campaign"],
+}
 
 
 def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str], table: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,11 @@ class Store:
         ]
         return Table(rows.schema.jsonValue(), folders)
 
+    def write_all(self, tables: dict[str, DataFrame], by_month: bool = False) -> dict[str, Table]:
+        """:meth:`write` for several tables at once; small ones leave cores idle when written in turn."""
+        with ThreadPoolExecutor(4) as pool:
+            return dict(zip(tables, pool.map(lambda name: self.write(name, tables[name], by_month), tables)))
+
     def publish(self, before: Commit, tables: dict[str, Table], notes: dict | None = None) -> Commit:
         """Make ``tables`` visible, in one step; other tables and notes stay as in ``before``."""
         after = Commit(before.number + 1, before.tables | tables, before.notes | (notes or {}))
@@ -123,7 +129,7 @@ class Store:
     def replace(self, tables: dict[str, DataFrame], notes: dict | None = None, by_month: bool = False) -> Commit:
         """Replace whole tables together."""
         before = self.commit()
-        return self.publish(before, {name: self.write(name, rows, by_month) for name, rows in tables.items()}, notes)
+        return self.publish(before, self.write_all(tables, by_month), notes)
 
     def read(self, name: str, commit: Commit | None = None, schema: T.StructType | None = None) -> DataFrame:
         """A table as of a commit (default: now). An absent table is empty if ``schema`` is given."""
