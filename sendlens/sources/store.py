@@ -68,6 +68,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._last = Commit()  # the last commit that this object has seen
 
     def numbers(self) -> list[int]:
         """All commits so far, oldest first."""
@@ -77,12 +78,16 @@ class Store:
     def commit(self, number: int | None = None) -> Commit:
         """The given commit, or the last one; an empty one before the first."""
         if number is None:
-            number = max(self.numbers(), default=0)
-        if number == 0:
-            return Commit()
+            number = self._last.number or max(self.numbers(), default=0)
+            while number and workspace.path_exists(self.spark, self._file(number + 1)):
+                number += 1
+        if number == self._last.number:
+            return self._last
         held = json.loads(workspace.read_file(self.spark, self._file(number)))
         tables = {name: Table(t["schema"], [Folder(**f) for f in t["folders"]]) for name, t in held["tables"].items()}
-        return Commit(number, tables, held["notes"])
+        found = Commit(number, tables, held["notes"])
+        self._last = max(self._last, found, key=lambda c: c.number)
+        return found
 
     def _file(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
@@ -124,6 +129,7 @@ class Store:
             workspace.write_new_file(self.spark, self._file(after.number), json.dumps(asdict(after)))
         except FileExistsError:
             raise RuntimeError(f"another job has changed {self.root} in the meantime; run this one again") from None
+        self._last = after
         return after
 
     def replace(self, tables: dict[str, DataFrame], notes: dict | None = None, by_month: bool = False) -> Commit:
