@@ -63,6 +63,17 @@ def file_sizes(spark: SparkSession, path: str, deep: bool = False) -> dict[str,
     return {name: size for name, size, _ in _files(spark, path, deep)}
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """All files in the folders, or under the names, that match a pattern; hidden ones left out."""
+    fs, p = _fs_path(spark, pattern)
+    out = []
+    for status in fs.globStatus(p) or []:
+        path = status.getPath().toString()
+        names = file_sizes(spark, path, deep=True)
+        out += [f"{path}/{name}".rstrip("/") for name in names if not name.rpartition("/")[2].startswith(("_", "."))]
+    return out
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Changes whenever a file of these tables is added, removed or written anew."""
     known = hashlib.sha256()

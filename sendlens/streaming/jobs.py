@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sendlens import config as C
 from sendlens.functions import clicked_flag, percent
 from sendlens.operators import audits, marts, staging
+from sendlens.plans import message_store
 from sendlens.plans.refresh import MonthRefresher, batch_handler
 from sendlens.sources import schemas
 from sendlens.sources.store import Commit, Store
@@ -52,6 +53,17 @@ def _run(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 # ---------------------------------------------------------------- staging
 
 
+def _messages_checked(spark: SparkSession, messages_dir: str, handle):
+    """``handle`` for batches of a message stream, after a look at the files that have arrived."""
+    check = sources.FileCheck(spark, messages_dir, schemas.MESSAGE_REQUIRED, "message_log")
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        check()
+        handle(batch, batch_id)
+
+    return checked
+
+
 def stage_message_stream(
     spark: SparkSession,
     messages_dir: str,
@@ -61,16 +73,18 @@ def stage_message_stream(
 ) -> StreamingQuery:
     """Append typed message rows to the staged messages table as batches arrive.
 
-    The Parquet file sink commits each micro-batch's files in its own log,
-    so readers of ``output_dir`` see every row exactly once.
+    Each micro-batch becomes visible in one commit that carries its number, so
+    readers of ``output_dir`` see every row exactly once, in few files however
+    many batches arrive (see :mod:`sendlens.plans.message_store`).
     """
-    staged = staging.stage_messages(sources.message_stream(spark, messages_dir))
-    writer = staged.writeStream.format("parquet").option("path", output_dir).outputMode("append")
+    store = Store(spark, output_dir)
+    land = _messages_checked(spark, messages_dir, lambda batch, batch_id: message_store.land_messages(store, batch, batch_id))
+    writer = sources.message_stream(spark, messages_dir).writeStream.foreachBatch(land)
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
 
 
 def read_staged_messages(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.STAGED_MESSAGES).parquet(output_dir)
+    return Store(spark, output_dir).read(message_store.TABLE, schema=schemas.STAGED_MESSAGES)
 
 
 # ---------------------------------------------------------------- small stateful aggregations
@@ -99,7 +113,7 @@ def monthly_metrics_stream(
         F.sum("messages").alias("messages"), F.sum("delivered_messages").alias("delivered_messages")
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(
-        _replace_each_trigger(marts.monthly_metrics, output_dir, "monthly_metrics")
+        _messages_checked(spark, messages_dir, _replace_each_trigger(marts.monthly_metrics, output_dir, "monthly_metrics"))
     )
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
 
@@ -114,7 +128,7 @@ def message_quality_stream(
     """Keep the per-export-date quality profile current; late rows update their date."""
     profile = audits.message_quality_profile(sources.message_stream(spark, messages_dir))
     writer = profile.writeStream.outputMode("complete").foreachBatch(
-        _replace_each_trigger(lambda df: df, output_dir, "message_quality_profile")
+        _messages_checked(spark, messages_dir, _replace_each_trigger(lambda df: df, output_dir, "message_quality_profile"))
     )
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
 
@@ -196,7 +210,7 @@ def funnel_stream(
         funnel = store.write("funnel_by_product", funnel.coalesce(1))
         store.publish(before, {"stage_users": stage_users, "funnel_by_product": funnel}, {"batch": batch_id})
 
-    writer = seen.writeStream.outputMode("update").foreachBatch(handle)
+    writer = seen.writeStream.outputMode("update").foreachBatch(_messages_checked(spark, messages_dir, handle))
     return _run(_start(writer, checkpoint_dir, available_now), available_now)
 
 
@@ -227,7 +241,10 @@ def refreshed_outputs_stream(
     msgs = sources.message_stream(spark, messages_dir) if messages_dir else None
     acts = sources.activity_stream(spark, activity_dir) if activity_dir else None
     union = sources.tagged_union(msgs, acts)
-    writer = union.writeStream.foreachBatch(batch_handler(refresher))
+    handle = batch_handler(refresher)
+    if messages_dir:
+        handle = _messages_checked(spark, messages_dir, handle)
+    writer = union.writeStream.foreachBatch(handle)
     # The running query stays reachable (to await or stop it) as ``refresher.query``.
     refresher.query = _run(_start(writer, f"{state_dir}/checkpoint", available_now), available_now)
     return refresher

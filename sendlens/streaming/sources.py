@@ -1,15 +1,46 @@
 """Streaming sources: export batches dropped as Parquet files into a folder.
 
-Schemas are declared, never inferred, so a batch with a missing or retyped
-column fails instead of silently changing the stream.
+Schemas are declared, so a stream keeps its shape whatever arrives. Spark
+fills a column that a file lacks with NULLs, which would pass for real ones;
+:class:`FileCheck` stops the stream at such a file instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlens.sources import schemas
+from sendlens.sources import schemas, workspace
+
+
+class FileCheck:
+    """Fails if a Parquet file that has arrived in ``folder`` lacks a required column.
+
+    Each file's own schema is read once, from its footer. Streams call the check before they
+    handle a batch, so nothing of a batch with such a file is written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, required: Iterable[str], table: str):
+        self.spark, self.folder, self.required, self.table = spark, folder, tuple(required), table
+        self.passed: set[str] = set()
+
+    def __call__(self) -> None:
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in workspace.matching_files(self.spark, self.folder):
+            if path in self.passed or not path.endswith(".parquet"):
+                continue
+            source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+            try:
+                schema = reader.getFileMetaData().getSchema()
+                missing = [c for c in self.required if not schema.containsField(c)]
+            finally:
+                reader.close()
+            if missing:
+                raise ValueError(f"{self.table} is missing required column(s): {', '.join(missing)} in {path}")
+            self.passed.add(path)
 
 
 def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

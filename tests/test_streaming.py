@@ -46,6 +46,23 @@ def test_staging_stream_survives_restart(spark, tables, tmp_path):
     assert_same_rows(sj.read_staged_messages(spark, out).collect(), expected)
 
 
+def test_a_file_without_a_required_column_stops_the_stream(spark, tables, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    _deliver(spark, tables, src, 2, 0, 1)
+    sj.stage_message_stream(spark, f"{src}/*", out, ck)
+    before = sj.read_staged_messages(spark, out).collect()
+    readers.read_message_log(spark, tables).drop("delivered").write.parquet(f"{src}/batch_bad")
+    mapping = readers.read_account_products(spark, tables)
+    for start in (
+        lambda: sj.stage_message_stream(spark, f"{src}/*", out, ck),
+        lambda: sj.refreshed_outputs_stream(spark, f"{out}_marts", mapping, ["monthly_metrics"], f"{src}/*", None),
+    ):
+        with pytest.raises(Exception, match="missing required column.*delivered"):
+            start()
+    assert_same_rows(sj.read_staged_messages(spark, out).collect(), before)
+    assert Store(spark, f"{out}_marts").numbers() == []
+
+
 @pytest.mark.parametrize("job,name", [
     (sj.monthly_metrics_stream, "monthly_metrics"),
     (sj.funnel_stream, "funnel_by_product"),
