@@ -32,6 +32,13 @@ def _header(headers: str, name: str) -> Column:
     return F.get(value, 0)["value"]
 
 
+def _lowered(headers: str) -> Column:
+    """Headers under lower-case names; values under several spellings of one name are joined by commas."""
+    names = F.array_distinct(F.transform(F.map_keys(headers), F.lower))
+    named = lambda name: F.filter(F.array_sort(F.map_entries(headers)), lambda e: F.lower(e["key"]) == name)
+    return F.map_from_arrays(names, F.transform(names, lambda name: F.array_join(F.transform(named(name), lambda e: e["value"]), ", ")))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every record, with body and headers filled in for revisits.
 
@@ -76,17 +83,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     matches = visits.select(F.col("record_id").alias("visit"), state.alias("resolution"), F.when(state == "resolved", found["record_id"]).alias("source_id"))
 
-    stored = records.where("type = 'response'").select(F.col("record_id").alias("source_id"), F.col("headers").alias("old_headers"), F.col("body").alias("old_body"))
-    filled = matches.join(stored, "source_id", "left")
-    joined = records.drop("resolution", "source_id").join(filled, F.col("record_id") == F.col("visit"), "left")
-    lowered = lambda c: F.map_from_entries(F.transform(F.map_entries(c), lambda e: F.struct(F.lower(e["key"]), e["value"])))
-    newer = F.map_filter(lowered("headers"), lambda k, _: ~k.isin(BODY_HEADERS))
-    kept = F.map_filter(lowered("old_headers"), lambda k, _: ~F.array_contains(F.map_keys(newer), k))
+    # Only revisits are joined. One without a source looks for itself among the responses, in vain.
+    columns = [c for c in records.columns if c not in ("resolution", "source_id")]
+    records, revisit = records.select(columns), F.coalesce(F.col("type") == "revisit", F.lit(False))
+    stored = records.where("type = 'response'").select(F.col("record_id").alias("stored_id"), F.col("headers").alias("old_headers"), F.col("body").alias("old_body"))
+    joined = records.where(revisit).join(matches, F.col("record_id") == F.col("visit"), "left")
+    joined = joined.join(stored, F.coalesce("source_id", "record_id") == F.col("stored_id"), "left")
+    newer = F.map_filter(_lowered("headers"), lambda k, _: ~k.isin(BODY_HEADERS))
+    kept = F.map_filter(_lowered("old_headers"), lambda k, _: ~F.array_contains(F.map_keys(newer), k))
     resolved = F.col("resolution") == "resolved"
     values = {
         "headers": F.when(resolved, F.map_concat(kept, newer)).otherwise(F.col("headers")),
         "body": F.when(resolved, F.col("old_body")).otherwise(F.col("body")),
     }
-    plain = F.when(F.col("type") == "response", "full").when(F.col("type") == "revisit", "missing")
-    columns = [c for c in records.columns if c not in ("resolution", "source_id")]
-    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in columns], F.coalesce("resolution", plain).alias("resolution"), "source_id")
+    filled = joined.select(*[values.get(c, F.col(c)).alias(c) for c in columns], F.coalesce("resolution", F.lit("missing")).alias("resolution"), "source_id")
+    full = F.when(F.col("type") == "response", "full").alias("resolution")
+    return records.where(~revisit).select(*columns, full, F.lit(None).cast(filled.schema["source_id"].dataType).alias("source_id")).unionByName(filled)
