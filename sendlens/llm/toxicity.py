@@ -7,10 +7,12 @@ Every word of a text runs through that table, all words of a slice at once.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -35,8 +37,13 @@ def _fold(char: str) -> str:
     return {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "$": "s", "@": "a"}.get(char, char)
 
 
-_FOLDED = [_fold(chr(c)) for c in range(0x250)]
-_IN_WORD = np.array([chr(c).isalnum() or chr(c) in "$@" for c in range(0x250)] + [True])
+@cache
+def _characters() -> tuple[list[str], np.ndarray]:
+    """For every code point of any script: its letter, and whether it is part of a word."""
+    chars = list(map(chr, range(sys.maxunicode + 1)))
+    inside = np.array([c.isalnum() or c in "$@" or unicodedata.category(c)[0] == "M" for c in chars])
+    chars, inside = chars[: np.flatnonzero(inside)[-1] + 2], inside[: np.flatnonzero(inside)[-1] + 2]
+    return [_fold(c) if i else "" for c, i in zip(chars, inside)], inside
 
 
 @dataclass
@@ -61,7 +68,8 @@ class Matcher:
         terms = [("".join(map(_fold, word)), stem) for word, stem in terms]
         alphabet = sorted({c for word, _ in terms for c in word})
         code = {c: i + 2 for i, c in enumerate(alphabet)}  # 0 separates words, 1 is any other letter
-        letters = np.array([code.get(c, 1) if inside else 0 for c, inside in zip(_FOLDED + [""], _IN_WORD)], np.uint8)
+        folded, inside = _characters()
+        letters = np.where(inside, [code.get(c, 1) for c in folded], 0).astype(np.min_scalar_type(len(alphabet) + 2))
 
         children: list[dict[int, int]] = [{}]
         ends, stems, lenient, loose = set(), set(), set(), set()  # lenient: on the way to a term that may be misspelt (loose)
@@ -149,7 +157,7 @@ def toxicity_features(texts: pa.Array, matcher: Matcher) -> np.ndarray:
         counts = np.zeros((docs, 4))
         for b, e, kind, doc in zip(begin.tolist(), end.tolist(), kinds.tolist(), owner.tolist()):
             before, after = text[max(b - WINDOW, starts[doc]) : b], text[e : min(e + WINDOW, starts[doc + 1])]
-            quoted = bool(QUOTING.search(before.lower()) and QUOTING.search(after.lower())) or before[-1:] in '"“„«'
+            quoted = bool(QUOTING.search(before.lower()) and QUOTING.search(after.lower())) or before.endswith(('"', "“", "„", "«"))
             counts[doc, 2 * quoted + kind - 1] += 1
         n_words = np.diff(np.searchsorted(words, starts))
         share = counts / np.maximum(n_words, 1)[:, None]
@@ -190,8 +198,8 @@ def _document_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def learn_terms(toxic: DataFrame, clean: DataFrame, size: int = 200, odds: float = 30.0, least: int = 10) -> list[str]:
-    """Up to ``size`` terms that mark toxic texts: at least ``odds`` times as frequent there as in clean ones.
+def learn_terms(toxic: DataFrame, clean: DataFrame, size: int | None = None, odds: float = 30.0, least: int = 10) -> list[str]:
+    """Terms that mark toxic texts (all, or the ``size`` most frequent ones): at least ``odds`` times as frequent there as in clean ones.
 
     A term must stand in ``least`` different toxic texts, or in 2% of them if that is less, but always in three.
     Equal texts count once. Frequent terms come first.
