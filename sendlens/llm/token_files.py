@@ -64,31 +64,30 @@ class WordEncoder:
     def _forget(self) -> None:
         self.known, self.edges, self.ids = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word. Words go in groups, with a special token between them."""
-        if not self.special:
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        between, mark = next(iter(self.special.items()))
-        plain = [i for i, w in enumerate(words) if "<" not in w or not any(s in w for s in self.special)]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An order of the words, their ids in it, and how many each has.
+
+        Words go in groups with a special token between them, so that few calls encode many. Those
+        that hold such a token themselves come last, one by one.
+        """
+        between, mark = next(iter(self.special.items()), ("", None))
+        alone = [i for i, w in enumerate(words) if mark is None or "<" in w and any(s in w for s in self.special)]
+        plain = np.setdiff1d(np.arange(len(words)), alone)
         groups = [between.join(words[i] for i in plain[k : k + 64]) for k in range(0, len(plain), 64)]
-        out: list[np.ndarray] = [None] * len(words)
-        at = 0
-        for encoded in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
-            ids = np.array(encoded.ids, np.uint32)
-            for part in np.split(ids, np.flatnonzero(ids == mark)):
-                out[plain[at]] = part[part != mark]
-                at += 1
-        for i, ids in enumerate(out):
-            if ids is None:
-                out[i] = np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32)
-        return out
+        ids = [i for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False) for i in (*e.ids, mark)]
+        ids = np.array(ids, np.uint32)
+        marks = ids == mark if groups else np.zeros(0, bool)
+        single = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
+        lengths = np.concatenate([np.diff(np.flatnonzero(marks), prepend=-1) - 1, np.fromiter(map(len, single), np.int64, len(single))])
+        flat = np.concatenate([ids[~marks], np.array([i for own in single for i in own], np.uint32)])
+        return np.concatenate([plain, np.array(alone, np.int64)]), flat, lengths
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Remember the ids of new words."""
-        new = self._encode_words(words)
-        all_hashes = np.concatenate([self.known, hashes])
-        lengths = np.concatenate([np.diff(self.edges), np.fromiter(map(len, new), np.int64, len(new))])
-        flat = np.concatenate([self.ids, *new])
+        place, ids, counts = self._encode_words(words)
+        all_hashes = np.concatenate([self.known, hashes[place]])
+        lengths = np.concatenate([np.diff(self.edges), counts])
+        flat = np.concatenate([self.ids, ids])
         order = np.argsort(all_hashes)
         self.ids = flat[_ranges(np.cumsum(lengths)[order] - lengths[order], lengths[order])]
         self.known, self.edges = all_hashes[order], np.concatenate([[0], np.cumsum(lengths[order])])
