@@ -77,7 +77,8 @@ def recurring_lines(docs: DataFrame, depth: int = 3, documents: int = 20, consta
     scratch = Scratch(docs.sparkSession, "lines")
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where("trim(line) <> ''")
     # Only the leading words are needed to find the leaf; most leaves hold a single document.
-    lead = F.transform(F.slice(F.split(F.substring("line", 1, 400), r"[ \t\r\f\x0B]+", depth + 1), 1, depth), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+    leading = rf"^[ \t\r\f\x0B]*((?:[^ \t\r\f\x0B]++[ \t\r\f\x0B]*+){{0,{depth}}})"
+    lead = F.transform(F.split(F.rtrim(F.regexp_extract("line", leading, 1)), r"[ \t\r\f\x0B]+"), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
     size = F.regexp_count("line", F.lit(r"[^ \t\r\f\x0B]+"))
     placed = lines.select("doc_id", "place", size.alias("size"), F.xxhash64(size, lead).alias("leaf"), F.xxhash64("line").alias("line_hash"), "line")
     enough = F.least(F.lit(documents), F.greatest(F.lit(fewest), F.ceil(documents / F.greatest("size", F.lit(1))))).alias("enough")
