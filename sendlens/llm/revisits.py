@@ -33,7 +33,7 @@ def _header(headers: str, name: str) -> Column:
 
 
 def _lowered(headers: str) -> Column:
-    """Headers under lower-case names; values under several spellings of one name are joined by commas."""
+    """Headers under lower-case names; values under several spellings of one name are joined by commas, in order of the spelling."""
     names = F.array_distinct(F.transform(F.map_keys(headers), F.lower))
     named = lambda name: F.filter(F.array_sort(F.map_entries(headers)), lambda e: F.lower(e["key"]) == name)
     return F.map_from_arrays(names, F.transform(names, lambda name: F.array_join(F.transform(named(name), lambda e: e["value"]), ", ")))
