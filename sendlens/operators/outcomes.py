@@ -145,3 +145,34 @@ def repair_activity(activity: DataFrame, mapping: DataFrame) -> DataFrame:
         "activity_date",
         reason.alias("reason"),
     )
+
+
+def nudge_effect(messaged: DataFrame, days: DataFrame) -> DataFrame:
+    """Active days of messaged users beside those of equally active users who got no message.
+
+    Both tables have one row per user, month and product; ``days`` with the active days. Users are
+    compared within a product and month if they had the same number of active days there the month
+    before; numbers that only one kind of user had are left out. ``days_expected`` is what the
+    messaged users would have come to, had they behaved like the others of their level.
+    """
+    keys = ["user_id", "month", "product"]
+    known = F.col("user_id").isNotNull() & F.col("month").isNotNull() & (F.col("product") != C.UNKNOWN_PRODUCT)
+    used = days.where(known & (F.col("days") > 0))
+    before = used.select("user_id", F.add_months("month", 1).alias("month"), "product", F.col("days").alias("level"))
+    rows = before.unionByName(used.select(*keys, "days"), allowMissingColumns=True)
+    rows = rows.unionByName(messaged.where(known).select(*keys, F.lit(True).alias("sent")), allowMissingColumns=True)
+    users = rows.groupBy(*keys).agg(F.max("level").alias("level"), F.coalesce(F.max("days"), F.lit(0)).alias("days"), F.count("sent").alias("sent"))
+    sent = F.col("sent") > 0
+    levels = users.where("level is not null").groupBy("product", "month", "level").agg(
+        F.count_if(sent).alias("messaged"),
+        F.count_if(~sent).alias("unmessaged"),
+        F.sum(F.when(sent, F.col("days")).otherwise(0)).alias("days_messaged"),
+        F.avg(F.when(~sent, F.col("days"))).alias("days_others"),
+    )
+    effect = levels.where("messaged > 0 and unmessaged > 0").groupBy("product", "month").agg(
+        F.sum("messaged").alias("messaged"),
+        F.sum("unmessaged").alias("unmessaged"),
+        (F.sum("days_messaged") / F.sum("messaged")).alias("days_messaged"),
+        (F.sum(F.col("messaged") * F.col("days_others")) / F.sum("messaged")).alias("days_expected"),
+    )
+    return effect.withColumn("effect_ratio", F.try_divide("days_messaged", "days_expected"))

@@ -41,6 +41,11 @@ def activity_after_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcomes.activity_after_messages(_facts(spark, source_dir), inputs.staged_activity(spark, source_dir))
 
 
+def nudge_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether messaged users are more active than equally active users without a message."""
+    return outcomes.nudge_effect(audience.nudged_users(inputs.facts(spark, source_dir)), inputs.days(spark, source_dir))
+
+
 def inactivity_risk(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
     """How likely each user messaged in ``month`` is not to use the product in the month after."""
     totals = audience.user_month_totals(inputs.message_rows(spark, source_dir))
