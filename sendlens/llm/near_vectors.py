@@ -11,8 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from sendlens.llm.components import connected_components, merge_labels
 from sendlens.llm.scratch import Scratch
 from sendlens.llm.tables import read_table
 
-TILE = 1024  # vectors compared at a time
+TILE = 1024  # its square is the number of pairs compared at a time
 SLACK = 1e-9  # on squared distances, far above rounding errors
 
 
@@ -42,8 +42,8 @@ def rotate(x: np.ndarray) -> np.ndarray:
     return out / np.sqrt(size)
 
 
-def _unit(column: pd.Series) -> np.ndarray:
-    x = np.stack(column.to_numpy()).astype(float)
+def _unit(column: pa.ChunkedArray) -> np.ndarray:
+    x = np.concatenate([chunk.flatten().to_numpy() for chunk in column.chunks]).reshape(len(column), -1)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -58,18 +58,49 @@ class BlockRange:
     def cells(self, rotated: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
         """(vector, cell) rows. The first coordinates of the block are halved at 0.
 
-        A vector also goes to the upper half if that lies in range: two vectors in range of each
-        other then share the cell that takes the upper half wherever one of them does.
+        A vector also goes to upper halves as long as their common cell lies in range: two vectors
+        in range of each other then share the cell that takes the upper half wherever one of them does.
         """
         width = rotated.shape[1] // self.blocks
-        rows, cells = np.arange(len(rotated)), np.zeros(len(rotated), np.int64)
+        rows, cells, away = np.arange(len(rotated)), np.zeros(len(rotated), np.int64), np.zeros(len(rotated))
         for k in range(min(self.halvings, width)):
             x = rotated[rows, block * width + k]
-            both = (x < 0) & (x >= -self.radius)
+            moved = away + x**2  # squared distance to the cell
+            both = (x < 0) & (moved <= self.budget + SLACK)
             cells = np.concatenate([cells * 2 + (x >= 0), cells[both] * 2 + 1])
-            rows = np.concatenate([rows, rows[both]])
+            rows, away = np.concatenate([rows, rows[both]]), np.concatenate([away, moved[both]])
         return rows, cells
 
+    def in_range(self, here: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every pair of rows in range of each other in one block, once, the smaller row left.
+
+        Rows are sorted by the signs of their last coordinates. Those with the same signs are only
+        compared with rows in range of the corner that these signs enclose.
+        """
+        n, limit = len(here), self.budget + SLACK
+        signs = min(here.shape[1], max(0, int(np.log2(max(n, 1) / 32))))
+        last = here[:, here.shape[1] - signs :]
+        code = (last >= 0) @ (1 << np.arange(signs))
+        order = np.argsort(code, kind="stable")
+        here, last, code = here[order], last[order], code[order]
+        norms, ones = (here**2).sum(axis=1, keepdims=True), np.ones((n, 1))
+        left_side, right_side = np.hstack([here, norms, ones]), np.hstack([-2 * here, ones, norms])
+        below, above = np.where(last < 0, last**2, 0), np.where(last >= 0, last**2, 0)
+        corners, begin = np.unique(code, return_index=True)
+        for corner, first, end in zip(corners, begin, [*begin[1:], n]):
+            upper = (corner >> np.arange(signs)) & 1
+            to_corner = below[first:] @ upper + above[first:] @ (1 - upper)
+            others = first + np.flatnonzero(to_corner <= limit)
+            step = TILE * TILE // min(TILE, end - first)
+            for i in range(first, end, TILE):
+                for j in range(0, len(others), step):
+                    some = others[j : j + step]
+                    left, right = np.nonzero(left_side[i : min(i + TILE, end)] @ right_side[some].T <= limit)
+                    left, right = left + i, some[right]
+                    once = left < right
+                    left, right = order[left[once]], order[right[once]]
+                    yield np.minimum(left, right), np.maximum(left, right)
+
     def links(self, vectors: np.ndarray, block: int, cell: int, part: np.ndarray, crossing: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Linked pairs of rows that this block and cell are the first to bring together.
 
@@ -78,26 +109,21 @@ class BlockRange:
         rotated = rotate(vectors)
         width = rotated.shape[1] // self.blocks
         here = rotated[:, block * width : (block + 1) * width]
-        norms = (here**2).sum(axis=1)
         halved = here[:, : min(self.halvings, width)]
-        for i in range(0, len(here), TILE):
-            for j in range(i, len(here), TILE):
-                a, b = slice(i, i + TILE), slice(j, j + TILE)
-                apart = norms[a, None] + norms[None, b] - 2 * here[a] @ here[b].T
-                left, right = np.nonzero(apart <= self.budget + SLACK)
-                left, right = left + i, right + j
-                keep = (left < right) & (~crossing | (part[left] != part[right]))
-                left, right = left[keep], right[keep]
-                for k in range(0, len(left), 100_000):
-                    l, r = left[k : k + 100_000], right[k : k + 100_000]
-                    near = np.einsum("ij,ij->i", vectors[l], vectors[r]) >= self.cosine
-                    l, r = l[near], r[near]
-                    # The pair's own cell takes the upper half wherever either vector lies there.
-                    upper = (np.maximum(halved[l], halved[r]) >= 0) @ (1 << np.arange(halved.shape[1])[::-1])
-                    shares = ((rotated[l] - rotated[r]) ** 2).reshape(len(l), self.blocks, width).sum(axis=2)
-                    first = (shares <= self.budget + SLACK).argmax(axis=1)
-                    own = (upper == cell) & (first == block)
-                    yield l[own], r[own]
+        for left, right in self.in_range(here):
+            if crossing:
+                apart = part[left] != part[right]
+                left, right = left[apart], right[apart]
+            for k in range(0, len(left), 100_000):
+                l, r = left[k : k + 100_000], right[k : k + 100_000]
+                near = np.einsum("ij,ij->i", vectors[l], vectors[r]) >= self.cosine
+                l, r = l[near], r[near]
+                # The pair's own cell takes the upper half wherever either vector lies there.
+                upper = (np.maximum(halved[l], halved[r]) >= 0) @ (1 << np.arange(halved.shape[1])[::-1])
+                shares = ((rotated[l] - rotated[r]) ** 2).reshape(len(l), self.blocks, width).sum(axis=2)
+                first = (shares <= self.budget + SLACK).argmax(axis=1)
+                own = (upper == cell) & (first == block)
+                yield l[own], r[own]
 
 
 def _usable(column: str) -> F.Column:
@@ -107,7 +133,7 @@ def _usable(column: str) -> F.Column:
 
 
 def near_vectors(
-    vectors: DataFrame, cosine: float = 0.95, blocks: int = 8, cell_rows: int = 8192
+    vectors: DataFrame, cosine: float = 0.95, blocks: int = 8, cell_rows: int = 16384
 ) -> tuple[DataFrame, DataFrame]:
     """Count each vector's near duplicates and connect them.
 
@@ -131,8 +157,9 @@ def near_vectors(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = batch.to_pandas()
-            for size, same in frame.groupby(frame["embedding"].map(len)):
+            lengths = pc.list_value_length(batch.column("embedding"))
+            for size in pc.unique(lengths).to_pylist():
+                same = pa.Table.from_batches([batch.filter(pc.equal(lengths, size))])
                 rotated = rotate(_unit(same["embedding"]))
                 for block in range(blocks):
                     rows, cells = ranges.cells(rotated, block)
@@ -149,18 +176,18 @@ def near_vectors(
     dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     dealt = dealt.join(known, "row").select("vec_id", "row", "embedding", *cell, "part", "low", "high")
 
-    def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        _, block, cell, low, high = key
-        frame = frame.sort_values("row")
-        labels, counts = np.arange(len(frame)), np.zeros(len(frame), np.int64)
-        for left, right in ranges.links(_unit(frame["embedding"]), block, cell, frame["part"].to_numpy(), low != high):
-            counts += np.bincount(left, minlength=len(frame)) + np.bincount(right, minlength=len(frame))
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, block, cell, low, high = (k.as_py() for k in key)
+        table = table.sort_by("row")
+        labels, counts = np.arange(len(table)), np.zeros(len(table), np.int64)
+        for left, right in ranges.links(_unit(table["embedding"]), block, cell, table["part"].to_numpy(), low != high):
+            counts += np.bincount(left, minlength=len(table)) + np.bincount(right, minlength=len(table))
             merge_labels(labels, left, right)
-        ids = frame["vec_id"].to_numpy()
-        linked = counts > 0
-        return pd.DataFrame({"row": frame["row"][linked], "vec_id": ids[linked], "links": counts[linked], "root": ids[labels][linked]})
+        linked = np.flatnonzero(counts)
+        row, vec_id = table["row"].take(linked), table["vec_id"].take(linked)
+        return pa.table({"row": row, "vec_id": vec_id, "links": counts[linked], "root": table["vec_id"].take(labels[linked])})
 
-    found = dealt.groupBy(*cell, "low", "high").applyInPandas(compare, "row long, vec_id long, links long, root long")
+    found = dealt.groupBy(*cell, "low", "high").applyInArrow(compare, "row long, vec_id long, links long, root long")
     found = scratch.write(found)
     links = found.groupBy("row", "vec_id").agg(F.sum("links").alias("links")).drop("row")
     return links, found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))

@@ -107,6 +107,18 @@ def test_near_vectors_match_all_pairs(spark):
     assert {i: groups.get(i, i) for i in range(len(x))} == expected
 
 
+def test_pairs_in_range_of_one_block_match_all_pairs():
+    """Many rows, so that they are sorted by signs; a crowd of copies; rows on the borders at 0."""
+    rng = np.random.default_rng(4)
+    here = np.vstack([rng.normal(0, 0.125, (5000, 8)), np.full((1500, 8), 0.01), np.zeros((2, 8)), -np.eye(8) * 0.1])
+    pairs = [np.stack(p) for p in near_vectors.BlockRange(0.95, 8, 0).in_range(here)]
+    found = np.concatenate(pairs, axis=1)
+    codes = np.sort(found[0] * len(here) + found[1])
+    apart = (here**2).sum(axis=1)[:, None] + (here**2).sum(axis=1) - 2 * here @ here.T
+    left, right = np.nonzero(np.triu(apart <= 0.1 / 8 + near_vectors.SLACK, 1))
+    assert (codes == np.sort(left * len(here) + right)).all()
+
+
 def test_shards_are_even_and_gapless(docs):
     placed = shards.balanced_shards(docs, 6, F.octet_length("text"), shards.copies_together()).collect()
     assert len(placed) == docs.count() and set(placed[0].asDict()) == {*DOCS.replace(",", "").split()[::2], "slot"}
