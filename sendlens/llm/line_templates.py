@@ -56,6 +56,10 @@ def _surroundings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "rest"])
 
 
+def _as_they_are(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    yield batch.select(["id", "text"])
+
+
 def _different(rests: Column) -> Column:
     """How many of the sketches are no copy of an earlier one."""
     alike = lambda x, y: F.size(F.filter(F.zip_with(x, y, lambda a, b: a == b), lambda same: same)) >= ALIKE
@@ -80,15 +84,20 @@ def recurring_lines(docs: DataFrame, depth: int = 3, documents: int = 20, consta
     leading = rf"^[ \t\r\f\x0B]*((?:[^ \t\r\f\x0B]++[ \t\r\f\x0B]*+){{0,{depth}}})"
     lead = F.transform(F.split(F.rtrim(F.regexp_extract("line", leading, 1)), r"[ \t\r\f\x0B]+"), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
     size = F.regexp_count("line", F.lit(r"[^ \t\r\f\x0B]+"))
-    placed = lines.select("doc_id", "place", size.alias("size"), F.xxhash64(size, lead).alias("leaf"), F.xxhash64("line").alias("line_hash"), "line")
+    placed = scratch.write(lines.select("doc_id", "place", size.alias("size"), F.xxhash64(size, lead).alias("leaf"), F.xxhash64("line").alias("line_hash")))
     enough = F.least(F.lit(documents), F.greatest(F.lit(fewest), F.ceil(documents / F.greatest("size", F.lit(1))))).alias("enough")
     crowded = placed.select("leaf", "size", "doc_id").distinct().groupBy("leaf", "size").agg(F.count("*").alias("held"))
     crowded = scratch.write(crowded.select("leaf", "held", enough).where("held >= enough"))
 
-    # One row per different line from here on, and how many documents have it.
-    held = placed.join(crowded, "leaf").groupBy("leaf", "held", "enough", "line_hash", "doc_id").agg(F.first("line").alias("line"))
-    different = held.groupBy("leaf", "held", "enough", "line_hash").agg(F.count("*").alias("n"), F.first("line").alias("line"))
-    different = scratch.write(different.withColumn("words", _words(F.col("line"))).drop("line"))
+    # One row per different line from here on: how many documents have it, and one spot where it stands.
+    spot = F.xxhash64("doc_id", "place")
+    different = placed.groupBy("leaf", "line_hash", "doc_id").agg(F.min(spot).alias("spot"))
+    different = different.groupBy("leaf", "line_hash").agg(F.count("*").alias("n"), F.min("spot").alias("spot"))
+    different = scratch.write(different.join(crowded, "leaf"))
+    # Only the text at that spot is moved.
+    texts = from_texts_of(lines.select(spot.alias("doc_id"), F.col("line").alias("text")), different.select(F.col("spot").alias("id")), _as_they_are, "id long, text string")
+    texts = texts.groupBy(F.col("id").alias("spot"), F.xxhash64("text").alias("line_hash")).agg(F.first("text").alias("line"))
+    different = scratch.write(different.join(texts, ["spot", "line_hash"]).withColumn("words", _words(F.col("line"))).drop("line", "spot"))
     spots = different.where(F.col("held") >= documents).select("leaf", "line_hash", "n", F.posexplode("words").alias("place", "word"))
     usual = spots.groupBy("leaf", "place", "word").agg(F.sum("n").alias("have")).where(F.col("have") >= documents).drop("have")
     fixed = spots.join(usual, ["leaf", "place", "word"]).where(F.col("word") != FIELD).groupBy("leaf", "line_hash").agg(F.collect_set("place").alias("fixed"))
