@@ -176,3 +176,53 @@ def nudge_effect(messaged: DataFrame, days: DataFrame) -> DataFrame:
         (F.sum(F.col("messaged") * F.col("days_others")) / F.sum("messaged")).alias("days_expected"),
     )
     return effect.withColumn("effect_ratio", F.try_divide("days_messaged", "days_expected"))
+
+
+def active_day_credit(facts: DataFrame, activity: DataFrame, days: int = 7) -> DataFrame:
+    """Each active day credited to the campaign that last reached the user in the ``days`` before it.
+
+    A user has at most one row per product and calendar day on either side, so finding the contact
+    before a day is a running look-back over few rows, whatever the number of messages. At equal
+    send times the campaign first by code point counts, one without a name last.
+    """
+    key = ["user_id", "product"]
+    sent = facts.where(F.col("delivered") & F.col("user_id").isNotNull() & F.col("dispatched_at").isNotNull())
+    sent = sent.where(F.col("product") != C.UNKNOWN_PRODUCT)
+    latest = sent.groupBy(*key, "dispatched_at").agg(F.min("campaign").alias("campaign"))
+    latest = latest.groupBy(*key, F.to_date("dispatched_at").alias("day")).agg(F.max_by("campaign", "dispatched_at").alias("campaign"))
+    used = activity.select(*key, F.col("activity_date").alias("day")).dropna().distinct()
+
+    # On the same day use comes before contacts: only earlier days are credited.
+    rows = latest.withColumn("contact", F.struct("day", "campaign")).drop("campaign").unionByName(used, allowMissingColumns=True)
+    before = Window.partitionBy(*key).orderBy("day", F.col("contact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    seen = rows.withColumn("last", F.last("contact", ignorenulls=True).over(before)).where("contact is null")
+    credited = seen.where(F.datediff("day", "last.day") <= days).groupBy(*key, F.col("last.campaign").alias("campaign")).agg(F.count("*").alias("credited_days"))
+
+    campaign = ["product", "campaign"]
+    credited = credited.groupBy(*campaign).agg(F.sum("credited_days").alias("credited_days"), F.count("*").alias("credited_users"))
+    figures = sent.groupBy(*campaign).agg(F.count("*").alias("contacts")).unionByName(credited, allowMissingColumns=True)
+    figures = figures.groupBy(*campaign).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("contacts", "credited_days", "credited_users")])
+    cost = F.col("contacts") * F.lit(float(C.CHANNEL_PRICE))
+    return figures.withColumn("cost_per_day", F.try_divide(cost, "credited_days"))
+
+
+def campaign_overlap(staged: DataFrame) -> DataFrame:
+    """Pairs of campaigns that reached the same people in a month, with both audiences and the shared one.
+
+    People reached by exactly the same campaigns are counted together first, so a pair is written
+    once for each different set of campaigns instead of once per person.
+    """
+    reached = staged.where(F.col("delivered") & F.col("user_id").isNotNull() & F.col("campaign").isNotNull())
+    reached = reached.select(month_start("dispatched_at").alias("month"), "user_id", "campaign").where("month is not null")
+    sets = reached.groupBy("month", "user_id").agg(F.sort_array(F.collect_set("campaign")).alias("campaigns"))
+    sets = sets.groupBy("month", "campaigns").agg(F.count("*").alias("people"))
+    firsts = sets.select("month", "campaigns", "people", F.posexplode("campaigns").alias("place", "campaign_a"))
+    # The campaign itself is in its own list of partners, which gives its audience.
+    partners = F.slice("campaigns", F.col("place") + 1, F.size("campaigns") - F.col("place"))
+    pairs = firsts.select("month", "people", "campaign_a", F.explode(partners).alias("campaign_b"))
+    pairs = pairs.groupBy("month", "campaign_a", "campaign_b").agg(F.sum("people").alias("shared"))
+    audiences = pairs.where("campaign_a = campaign_b")
+    sizes = lambda side: audiences.select("month", f"campaign_{side}", F.col("shared").alias(f"users_{side}"))
+    both = pairs.where("campaign_a <> campaign_b").join(sizes("a"), ["month", "campaign_a"]).join(sizes("b"), ["month", "campaign_b"])
+    smaller = F.least("users_a", "users_b")
+    return both.select("month", "campaign_a", "campaign_b", "users_a", "users_b", "shared", percent("shared", smaller).alias("shared_pct"))

@@ -41,6 +41,16 @@ def activity_after_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcomes.activity_after_messages(_facts(spark, source_dir), inputs.staged_activity(spark, source_dir))
 
 
+def active_day_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a day of product use costs per campaign, each day credited to the last contact before it."""
+    return outcomes.active_day_credit(_facts(spark, source_dir), inputs.staged_activity(spark, source_dir))
+
+
+def campaign_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which campaigns reach the same people in the same month."""
+    return outcomes.campaign_overlap(inputs.staged_messages(spark, source_dir))
+
+
 def nudge_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether messaged users are more active than equally active users without a message."""
     return outcomes.nudge_effect(audience.nudged_users(inputs.facts(spark, source_dir)), inputs.days(spark, source_dir))

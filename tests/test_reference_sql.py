@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from sendlens.plans import build, jobs, reference_sql, reference_sql_names, snapshot
+from sendlens.plans import build, jobs, outcomes, reference_sql, reference_sql_names, snapshot
 from tests.compare import assert_same_rows, duck_rows
 
 ORDERED = {
@@ -32,7 +32,7 @@ def _query(name):
         return snapshot.dashboard_snapshot
     if name.startswith("stage_") or name == "build_campaign_marts":
         return getattr(build, name)
-    return getattr(jobs, name)
+    return getattr(jobs, name, None) or getattr(outcomes, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
