@@ -14,7 +14,7 @@ from sendlens.llm.near_texts import keep_one_of_each
 from sendlens.llm.passages import benchmark_phrases, build_index, search_index
 from sendlens.llm.quality import score_quality, train_quality
 from sendlens.llm.scratch import Scratch
-from sendlens.llm.shards import balanced_shards, copies_together
+from sendlens.llm.shards import balanced_shards
 from sendlens.llm.tables import read_documents, read_table
 
 
@@ -30,13 +30,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row, or a whole shorter item, of the benchmark."""
-    scratch = Scratch(spark, "passages")
-    index = scratch.write(build_index(docs))
+    """Drop documents that hold ten words in a row, or a whole shorter item, of the benchmark.
+
+    Texts are known by their hash here, so rows without a ``doc_id``, or with one that another row
+    has too, are judged by their own text. Null texts stay.
+    """
+    scratch, text_hash = Scratch(spark, "passages"), F.xxhash64("text")
+    index = scratch.write(build_index(docs.select(text_hash.alias("doc_id"), "text")))
     phrases = benchmark_phrases(read_table(spark, source_dir, "benchmark"))
-    hits = scratch.write(search_index(index, phrases).where("n_hit > 0").select("doc_id").distinct())
+    hits = scratch.write(search_index(index, phrases).where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct())
     scratch.keep_only(hits)
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(hits, text_hash == F.col("hit"), "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -45,8 +49,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Give every document its place in one of 24 shards of equal size."""
-    return balanced_shards(docs, 24, F.octet_length("text") + 8, copies_together())
+    """Cut the mix into 24 shards of equal size, in the order in which it was written.
+
+    Each shard is thus a stretch of the mix, with the sources in their proportions and the repeats
+    of a document as far apart as the mix put them. ``docs`` is a stored table; a row's place is the
+    number of its file, then its place in that file.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    place = F.shiftleft(F.coalesce(file, F.lit(0)), 32) + F.col("_metadata.row_index")
+    return balanced_shards(docs, 24, F.octet_length("text") + 8, place)
 
 
 STAGES = [
