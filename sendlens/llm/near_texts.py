@@ -24,34 +24,39 @@ from sendlens.llm.words import NON_SPACE, hashed_words, mix, shingles
 TOP = np.uint64(1 << 63)
 
 
-def frequent_shingles(docs: DataFrame, width: int, share: float = 0.0005) -> np.ndarray:
-    """Shingles in about ``share`` of all documents or more, the most frequent last.
+def frequent_shingles(docs: DataFrame, width: int, most: int = 500_000) -> np.ndarray:
+    """The shingles that recur most, ``most`` at the most, the most frequent last.
 
-    Counts run over all documents. Each slice of texts reports only what is frequent in it, so
-    at most the mean number of shingles per document, divided by ``share``, comes out.
+    They only decide which shingles count as rare, so counts may be rough: each slice of the texts,
+    some thousand documents, reports what it holds more than once.
     """
+    scratch = Scratch(docs.sparkSession, "frequent-shingles")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, docs_seen = [], 0, 0
+        held, size = [], 0
 
         def report() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= max(3, share * docs_seen)
+            often = counts > 1
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
         for batch in batches:
             for words in hashed_words(batch.column("text"), NON_SPACE):
                 held.append(shingles(words, width)[1])
-                size, docs_seen = size + len(held[-1]), docs_seen + len(words.counts)
+                size += len(held[-1])
                 if size > 4_000_000:
                     yield report()
-                    held, size, docs_seen = [], 0, 0
+                    held, size = [], 0
         if held:
             yield report()
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("n") >= max(3, share * docs.count())).toPandas().sort_values(["n", "shingle"])
-    return often["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    counts = scratch.write(counts.where("n > 3"))
+    steps = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count("*").alias("shingles")).toPandas().sort_values("n", ascending=False)
+    fitting = steps["n"][steps["shingles"].cumsum() <= most]
+    often = counts.where(F.col("n") >= int(fitting.min())).toPandas() if len(fitting) else pd.DataFrame({"shingle": [], "n": []})
+    scratch.keep_only()
+    return often.sort_values(["n", "shingle"])["shingle"].to_numpy().astype(np.int64).view(np.uint64)
 
 
 class ShingleSets:

@@ -71,6 +71,12 @@ def test_near_texts_match_all_pairs(docs, list_size, percent):
     assert found == {d: expected[d] for d, s in sets if s}
 
 
+def test_shingles_of_a_few_texts_count_as_frequent(spark):
+    """Made-up texts: four of ten thousand share their words."""
+    words = F.when(F.col("id") < 4, F.lit("some shared words")).otherwise(F.concat_ws(" ", *[F.concat(F.lit(c), "id") for c in "abc"]))
+    assert len(near_texts.frequent_shingles(spark.range(0, 10_000, 1, 1).select(words.alias("text")), 3)) == 1
+
+
 def test_one_near_copy_stays(docs):
     kept = near_texts.keep_one_of_each(docs.union(docs.where("doc_id in (60, 110)")), 3, 80)
     assert kept.columns == docs.columns
