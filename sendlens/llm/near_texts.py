@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sendlens.llm.components import connected_components, merge_labels
@@ -112,12 +112,6 @@ class ShingleSets:
             columns = [batch.column("id").slice(first, len(edges) - 1), pa.array(np.diff(edges)), _checksums(prefixes, ends), held]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "prefix_sum", "prefix"])
 
-    def all_keys(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Per document: the whole set, as bytes."""
-        for first, edges, keys in self.of(batch.column("text")):
-            held = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(keys)])
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(edges) - 1), held], ["id", "keys"])
-
     def similar(self, left: int | np.ndarray, right: np.ndarray, shared: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (left + right - shared)
 
@@ -178,27 +172,23 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
     prefixes = from_texts_of(docs, groups, sets.leading_keys, "id long, n long, prefix_sum long, prefix array<long>")
     prefixes = prefixes.groupBy("id", *alike).agg(F.first("prefix").alias("prefix"))
     postings = prefixes.join(groups, ["id", *alike]).select(F.col("id").alias("group"), "n", "sets", F.explode("prefix").alias("shingle"))
-    weights = postings.groupBy("shingle").agg(F.sum("sets").alias("weight")).where("weight > 1")
-    postings = scratch.write(postings.join(weights, "shingle"))
+    postings = postings.withColumn("weight", F.sum("sets").over(Window.partitionBy("shingle"))).where("weight > 1")
 
     # Similar sets have similar sizes, so long lists are cut by size. A set also joins the next
-    # size class; two similar ones then meet in the larger of their classes.
+    # size class; two similar ones then meet in the larger of their classes. All rows of a shingle
+    # are in one place by now, so the totals of its classes move nothing.
     step = np.log(100 / percent) + 1e-6
     postings = postings.withColumn("size", F.floor(F.log("n") / F.lit(float(step))))
-    short = postings.where(F.col("weight") <= list_size).withColumn("class", F.lit(-1).cast("long"))
-    long = postings.where(F.col("weight") > list_size).withColumn("class", F.explode(F.array("size", F.col("size") + 1)))
+    classes = F.when(F.col("weight") > list_size, F.array("size", F.col("size") + 1)).otherwise(F.array(F.lit(-1).cast("long")))
     slot = ["shingle", "class"]
-    cut = long.groupBy(*slot).agg(F.sum("sets").alias("weight"), F.min("group").alias("least")).where("weight > 1")
-    # One slot may hold much of all rows, so its rows meet copies of its totals in many tasks.
-    salts = 32
-    spread = cut.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = long.drop("weight").withColumn("salt", F.pmod(F.xxhash64("group"), F.lit(salts)).cast("int"))
-    long = scratch.write(salted.join(spread, [*slot, "salt"]).drop("salt"))
+    whole = Window.partitionBy(*slot)
+    postings = postings.withColumn("class", F.explode(classes)).withColumn("weight", F.sum("sets").over(whole))
+    postings = scratch.write(postings.withColumn("least", F.min("group").over(whole)).where("weight > 1"))
     columns = [*slot, "group", "n", "sets", "size"]
-    short = short.select(columns).union(long.where(F.col("weight") <= list_size).select(columns))
+    short = postings.where(F.col("weight") <= list_size).select(columns)
 
     # Groups in lists that are still long: connected first, then compared within each component.
-    crowded = long.where(F.col("weight") > list_size).select(F.col("group").alias("a"), F.col("least").alias("b"))
+    crowded = postings.where(F.col("weight") > list_size).select(F.col("group").alias("a"), F.col("least").alias("b"))
     alone = crowded.where("a = b").select(F.col("a").alias("id"), F.col("a").alias("component_id"))
     crowded = connected_components(crowded).union(alone)
     crowded = scratch.write(crowded.groupBy("id").agg(F.min("component_id").alias("crowd")).withColumnRenamed("id", "group"))
@@ -229,28 +219,29 @@ def near_text_links(docs: DataFrame, width: int, percent: int, list_size: int =
 
     parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     places = crowds.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    # Stored with their places, sets need no second join.
-    keys = scratch.write(from_texts_of(docs, crowds, sets.all_keys, "id long, keys binary").join(places, "id"))
-
-    def compare_crowd(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("id")
-        return pd.DataFrame({"a": frame["id"], "b": frame["id"].to_numpy()[connect_sets(list(frame["keys"]), sets)]})
-
-    dealt = keys.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    dealt = dealt.select("id", "keys", "crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    inside = dealt.groupBy("crowd", "low", "high").applyInPandas(compare_crowd, "a long, b long").where("a <> b")
+    # Texts are much shorter than their sets, so texts travel and sets are made where they meet.
+    texts = from_texts_of(docs, crowds, lambda batch: [batch.select(["id", "text"])], "id long, text string").join(places, "id")
+
+    def compare_crowd(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        ids, texts = table["id"].to_numpy(), table["text"].cast(pa.large_string())
+        held = [keys[begin:end] for _, edges, keys in sets.of(texts) for begin, end in zip(edges[:-1], edges[1:])]
+        return pa.table({"a": ids, "b": ids[connect_sets(held, sets)]})
+
+    dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.select("id", "text", "crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    inside = dealt.groupBy("crowd", "low", "high").applyInArrow(compare_crowd, "a long, b long").where("a <> b")
     members, edges = scratch.write(members), scratch.write(inside.union(repeated))
     scratch.keep_only(members, edges)
     return members, edges
 
 
-def connect_sets(held: list[bytes], sets: ShingleSets) -> np.ndarray:
+def connect_sets(arrays: list[np.ndarray], sets: ShingleSets) -> np.ndarray:
     """For each set, the index of the smallest one it is connected with by similarity.
 
     Shared shingles are counted through an inverted index, one set against all, until either
     every set has had its turn or all are connected.
     """
-    arrays = [np.frombuffer(v, np.uint64) for v in held]
     sizes = np.array([len(a) for a in arrays])
     owner = np.repeat(np.arange(len(arrays)), sizes)
     _, token, count = np.unique(np.concatenate(arrays), return_inverse=True, return_counts=True)

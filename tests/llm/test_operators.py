@@ -13,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendlens.llm import components, line_templates, mixing, near_texts, near_vectors, passages, revisits, shards, token_files, toxicity
+from sendlens.llm.scratch import Scratch
+from sendlens.sources.workspace import file_sizes
 
 DOCS = "doc_id long, text string, source string, shard string"
 SPACES = r"[^\x20\x09-\x0D]+"
@@ -77,6 +79,24 @@ def test_shingles_of_a_few_texts_count_as_frequent(spark):
     assert len(near_texts.frequent_shingles(spark.range(0, 10_000, 1, 1).select(words.alias("text")), 3)) == 1
 
 
+def test_near_texts_store_less_than_the_texts(spark, monkeypatch):
+    """Made-up texts: random words, each text with a near copy."""
+    rng, rows, stored, write = np.random.default_rng(5), [], [], Scratch.write
+    for i in range(0, 400, 2):
+        words = [f"{w:x}" for w in rng.integers(0, 1 << 16, 400)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-1]))]
+
+    def measured(self, df):
+        table = write(self, df)
+        stored.append(sum(file_sizes(spark, table.scratch_path).values()))
+        return table
+
+    monkeypatch.setattr(Scratch, "write", measured)
+    groups = near_texts.near_text_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in groups.collect())
+    assert max(stored) < sum(len(text) for _, text in rows) / 4
+
+
 def test_one_near_copy_stays(docs):
     kept = near_texts.keep_one_of_each(docs.union(docs.where("doc_id in (60, 110)")), 3, 80)
     assert kept.columns == docs.columns
