@@ -91,8 +91,9 @@ def read_staged_messages(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _replace_each_trigger(finish, output_dir: str, name: str):
+    # Only finished rows move to one task; each part of the state keeps a task, and its memory, to itself.
     def handle(batch: DataFrame, batch_id: int) -> None:
-        Store(batch.sparkSession, output_dir).replace({name: finish(batch).coalesce(1)})
+        Store(batch.sparkSession, output_dir).replace({name: finish(batch).repartition(1)})
 
     return handle
 
@@ -205,9 +206,9 @@ def funnel_stream(
         )
         known = store.read("stage_users", before, new.schema).unionByName(new)
         totals = known.groupBy("month", "product", "stage").agg(F.sum("users").alias("users"))
-        stage_users = store.write("stage_users", totals.coalesce(1))
+        stage_users = store.write("stage_users", totals.repartition(1))
         funnel = _funnel_from_stage_counts(store.read("stage_users", Commit(tables={"stage_users": stage_users})))
-        funnel = store.write("funnel_by_product", funnel.coalesce(1))
+        funnel = store.write("funnel_by_product", funnel.repartition(1))
         store.publish(before, {"stage_users": stage_users, "funnel_by_product": funnel}, {"batch": batch_id})
 
     writer = seen.writeStream.outputMode("update").foreachBatch(_messages_checked(spark, messages_dir, handle))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sendlens.plans import jobs
@@ -119,3 +120,13 @@ def test_mapping_change_recomputes_all_months(spark, tables, tmp_path):
     r.process_batch(union.limit(0), 1)
     products = {row.product for row in r.read_output("funnel_by_product").collect()}
     assert products == {"Gamma", "Beta"}
+
+
+def test_each_part_of_the_state_has_its_own_task(spark, scratch):
+    def task(frames):
+        for frame in frames:
+            yield frame.assign(task=TaskContext.get().partitionId())
+
+    handle = sj._replace_each_trigger(lambda df: df.mapInPandas(task, "id long, task long"), scratch, "parts")
+    handle(spark.range(0, 8, 1, 8), 0)
+    assert sorted(r.task for r in Store(spark, scratch).read("parts").collect()) == list(range(8))
