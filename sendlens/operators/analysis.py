@@ -81,27 +81,17 @@ def nudge_histogram(frequency: DataFrame) -> DataFrame:
 def recipient_summary(staged: DataFrame) -> DataFrame:
     """Per recipient over the whole log: volume, deliveries, months, campaigns, accounts, span.
 
-    Messages are first added up per recipient, month, campaign and account, so
-    the three distinct counts work on those fewer rows.
+    The three distinct counts are sizes of small sets per recipient, so no row is copied for them.
     """
-    reduced = (
-        staged.where(_has_user())
-        .groupBy("user_id", month_start("dispatched_at").alias("month"), "campaign", "business_id")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if("delivered").alias("delivered"),
-            F.min("dispatched_at").alias("first_sent"),
-            F.max("dispatched_at").alias("last_sent"),
-        )
-    )
-    return reduced.groupBy("user_id").agg(
-        F.sum("messages").alias("messages"),
-        F.sum("delivered").alias("delivered"),
-        F.count_distinct("month").alias("months"),
-        F.count_distinct("campaign").alias("campaigns"),
-        F.count_distinct("business_id").alias("accounts"),
-        F.min("first_sent").alias("first_sent"),
-        F.max("last_sent").alias("last_sent"),
+    different = lambda c: F.size(F.collect_set(c)).cast("long")
+    return staged.where(_has_user()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("delivered").alias("delivered"),
+        different(month_start("dispatched_at")).alias("months"),
+        different("campaign").alias("campaigns"),
+        different("business_id").alias("accounts"),
+        F.min("dispatched_at").alias("first_sent"),
+        F.max("dispatched_at").alias("last_sent"),
     )
 
 

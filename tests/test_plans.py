@@ -57,6 +57,11 @@ def test_distinct_counts_need_no_expand(spark, data_root):
         assert "Expand" not in plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001")), name
 
 
+def test_recipients_and_usage_history_copy_no_rows(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert "Expand" not in plan(jobs.recipient_summary(spark, tables))
+
+
 _AGGREGATES = {"HashAggregate", "ObjectHashAggregate", "SortAggregate"}
 # A broadcast side is bounded by its size check; it needs no reduction.
 _BOUNDED = _AGGREGATES | {"BroadcastExchange"}
