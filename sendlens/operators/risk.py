@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendlens import config as C
@@ -20,18 +20,18 @@ FEATURES = ["unused", "days_log", *[f"days_{k}_log" for k in range(1, LAGS + 1)]
 def usage_history(totals: DataFrame, days: DataFrame) -> DataFrame:
     """Messaged users per month and product, with their active days then, before and a month later.
 
-    ``totals`` and ``days`` have one row per user, month and product. Each row of ``days`` is handed
-    to the months that it matters to, so both tables meet in a single aggregate.
+    ``totals`` and ``days`` have one row per user, month and product. Both are lined up by month for
+    each user and product, and every row of ``totals`` looks up the months around it.
     """
     known = F.col("user_id").isNotNull() & F.col("month").isNotNull() & (F.col("product") != C.UNKNOWN_PRODUCT)
-    sent = totals.where(known).select(*K, F.col("nudges").alias("messages"), "any_delivered", "any_clicked")
-    shifted = days.where(known).select(*K, "days", F.explode(F.sequence(F.lit(-1), F.lit(LAGS))).alias("ago"))
-    shifted = shifted.withColumn("month", F.add_months("month", F.col("ago")))
-    used = lambda k: F.coalesce(F.max(F.when(F.col("ago") == k, F.col("days"))), F.lit(0))
-    both = sent.unionByName(shifted, allowMissingColumns=True).groupBy(*K).agg(
-        F.max("messages").alias("messages"),
-        F.bool_or("any_delivered").cast("double").alias("reached"),
-        F.bool_or("any_clicked").cast("double").alias("clicked"),
+    sent = totals.where(known).select(
+        *K, F.col("nudges").alias("messages"), F.col("any_delivered").cast("double").alias("reached"), F.col("any_clicked").cast("double").alias("clicked")
+    )
+    both = sent.unionByName(days.where(known).select(*K, F.col("days").alias("used")), allowMissingColumns=True)
+    months = Window.partitionBy("user_id", "product").orderBy(F.year("month") * 12 + F.month("month"))
+    used = lambda ago: F.coalesce(F.max("used").over(months.rangeBetween(-ago, -ago)), F.lit(0))
+    both = both.select(
+        *K, "messages", "reached", "clicked",
         used(0).alias("days"),
         *[used(k).alias(f"days_{k}") for k in range(1, LAGS + 1)],
         (used(-1) == 0).alias("inactive"),

@@ -8,8 +8,8 @@ import io
 import pytest
 
 from sendlens import config as C
-from sendlens.operators import reports
-from sendlens.plans import build, jobs
+from sendlens.operators import audience, reports, risk
+from sendlens.plans import build, inputs, jobs
 from sendlens.sources import readers
 
 
@@ -60,6 +60,8 @@ def test_distinct_counts_need_no_expand(spark, data_root):
 def test_recipients_and_usage_history_copy_no_rows(spark, data_root):
     tables = f"{data_root}/sf0.001"
     assert "Expand" not in plan(jobs.recipient_summary(spark, tables))
+    totals = audience.user_month_totals(inputs.message_rows(spark, tables))
+    assert "Generate" not in plan(risk.usage_history(totals, inputs.days(spark, tables)))
 
 
 _AGGREGATES = {"HashAggregate", "ObjectHashAggregate", "SortAggregate"}
