@@ -16,9 +16,10 @@ batch the outputs equal a full rebuild for any batch split.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,14 +51,24 @@ TOTALS = {
 MOST_PARTS = 16
 
 
-def message_totals(staged: DataFrame) -> DataFrame:
-    """Staged messages per user, month, account and campaign."""
-    timed = staged.withColumns({"month": month_start("dispatched_at"), "clicks": total_clicks("button_responses", "link_clicks")})
+def as_of(batch: Column | int, month: Column) -> Column:
+    """A month as it stood after a batch; in place of ``month`` it keeps such states apart."""
+    batch = batch if isinstance(batch, Column) else F.lit(batch)
+    return F.struct(batch.cast("long").alias("batch"), month.alias("month"))
+
+
+def message_totals(staged: DataFrame, batch: Column | None = None) -> DataFrame:
+    """Staged messages per user, month, account and campaign; with ``batch``, per batch too."""
+    month = month_start("dispatched_at")
+    month = month if batch is None else as_of(batch, month)
+    timed = staged.withColumns({"month": month, "clicks": total_clicks("button_responses", "link_clicks")})
     return audience.user_campaign_rollup(timed, "business_id")
 
 
-def activity_totals(staged: DataFrame) -> DataFrame:
-    """The active days of each user, month and product as a mask of days of the month."""
+def activity_totals(staged: DataFrame, batch: Column | None = None) -> DataFrame:
+    """The active days of each user, month and product as a mask of days of the month; with ``batch``, per batch too."""
+    if batch is not None:
+        staged = staged.withColumn("month", as_of(batch, F.col("month")))
     return staged.groupBy(*audience.K).agg(F.bit_or(day_bit("activity_date")).alias("day_mask"))
 
 
@@ -131,6 +142,65 @@ class MonthRefresher:
             table.folders += before.tables[name].folders if name in before.tables else []
         self._refresh(before, new, touched, {"batch": batch_id})
 
+    def add_in_turn(self, messages: DataFrame, activity: DataFrame, message_batch: Column, activity_batch: Column) -> None:
+        """Count many batches, with a commit for each, as if :meth:`add` had taken them one by one.
+
+        Both logs are read once and the states of all outputs are computed together, so the work
+        hardly depends on the number of batches. ``message_batch`` and ``activity_batch`` give the
+        batch of a staged row; rows without one, or of batches counted before, are left out.
+        """
+        before, mapping = self.store.commit(), self._mapping_fingerprint()
+        arrived = {
+            "message_totals": message_totals(staging.stage_messages(messages), message_batch),
+            "activity_totals": activity_totals(staging.stage_activity(activity), activity_batch),
+        }
+        fresh = F.col("month.batch") > before.notes.get("batch", -1)
+        new = self._write_states({name: rows.where(fresh) for name, rows in arrived.items()})
+        totals = {name: table for name, table in before.tables.items() if name in TOTALS}
+        states: dict[int, tuple[dict[str, Table], set[str]]] = {}  # the totals after each batch, and the months to compute
+        for batch in sorted(set().union(*new.values())):
+            added = {name: tables[batch] for name, tables in new.items() if batch in tables}
+            touched = {f.month for table in added.values() for f in table.folders}
+            totals = totals | {
+                name: Table(table.schema, table.folders + (totals[name].folders if name in totals else []))
+                for name, table in added.items()
+            }
+            if not states and before.notes.get("mapping") != mapping:
+                touched = {f.month for table in totals.values() for f in table.folders}
+            states[batch] = totals, touched
+        if not states:
+            return
+
+        def parts(name: str) -> DataFrame:
+            return reduce(DataFrame.unionByName, (
+                self._read_parts(held, name, months).withColumn("month", as_of(batch, F.col("month")))
+                for batch, (held, months) in states.items()
+            ))
+
+        scratch = workspace.new_work_dir(self.spark, "refresh-scratch")
+        try:
+            outputs = self._write_states(self._outputs(parts("message_totals"), parts("activity_totals"), scratch))
+            merged = self._merged_parts(totals, touched)
+            for batch, (held, months) in states.items():
+                changed = held | (merged if batch == max(states) else {})
+                for name, tables in outputs.items():
+                    now = tables[batch].folders if batch in tables else []
+                    kept = before.tables[name].outside(months) if name in before.tables else []
+                    changed[name] = Table(OUTPUT_SCHEMAS[name].jsonValue(), now + kept)
+                before = self.store.publish(before, changed, {"batch": batch, "mapping": mapping})
+        finally:
+            workspace.remove_own_dir(self.spark, scratch)
+
+    def _write_states(self, tables: dict[str, DataFrame]) -> dict[str, dict[int, Table]]:
+        """Write tables whose months are states (see :func:`as_of`); returns each one's tables by batch."""
+        def write(name: str) -> dict[int, Table]:
+            rows = tables[name]
+            rows = rows.select("month.*", *[c for c in rows.columns if c != "month"])
+            return self.store.write_batches(name, in_few_files(rows, "batch"))
+
+        with ThreadPoolExecutor(4) as pool:
+            return dict(zip(tables, pool.map(write, tables)))
+
     def apply_mapping_change(self) -> bool:
         """Recompute every month if the mapping is not the one last applied; returns whether it was not."""
         before = self.store.commit()
@@ -157,10 +227,13 @@ class MonthRefresher:
         finally:
             workspace.remove_own_dir(self.spark, scratch)
 
-    def _read_totals(self, totals: dict[str, Table], name: str, months: set[str]) -> DataFrame:
-        """The totals of some months, one row per key."""
+    def _read_parts(self, totals: dict[str, Table], name: str, months: set[str]) -> DataFrame:
+        """The totals of some months as they were written, with a row per key and batch."""
         held = [f for f in totals[name].folders if f.month in months] if name in totals else []
-        parts = self.store.read(name, Commit(tables={name: Table(TOTALS[name].jsonValue(), held)}), TOTALS[name])
+        return self.store.read(name, Commit(tables={name: Table(TOTALS[name].jsonValue(), held)}), TOTALS[name])
+
+    def _merged(self, name: str, parts: DataFrame) -> DataFrame:
+        """One row per key."""
         if name == "message_totals":
             return audience.merged_rollup(parts, ACCOUNTS)
         return parts.groupBy(*audience.K).agg(F.bit_or("day_mask").alias("day_mask"))
@@ -172,18 +245,23 @@ class MonthRefresher:
             parts = [f.month for f in table.folders]
             crowded = {month for month in touched if parts.count(month) > MOST_PARTS}
             if crowded:
-                out[name] = self.store.write(name, in_few_files(self._read_totals(totals, name, crowded)), by_month=True)
+                out[name] = self.store.write(name, in_few_files(self._merged(name, self._read_parts(totals, name, crowded))), by_month=True)
                 out[name].folders += table.outside(crowded)
         return out
 
     def compute(self, totals: dict[str, Table], months: set[str], scratch: str) -> dict[str, DataFrame]:
-        """The chosen outputs for ``months``; what the marts share is computed once, in ``scratch``."""
-        days = self._read_totals(totals, "activity_totals", months)
+        """The chosen outputs for ``months``."""
+        return self._outputs(*(self._read_parts(totals, name, months) for name in TOTALS), scratch)
+
+    def _outputs(self, accounts: DataFrame, activity: DataFrame, scratch: str) -> dict[str, DataFrame]:
+        """The chosen outputs from parts of both totals; what the marts share is computed once, in ``scratch``."""
+        days = self._merged("activity_totals", activity)
         days = days.select(*audience.K, F.coalesce(F.bit_count("day_mask"), F.lit(0)).cast("long").alias("days"))
         out: dict[str, DataFrame] = {}
         if _MART_SET & set(self.outputs):
-            accounts = self._read_totals(totals, "message_totals", months)
-            rollup = audience.merged_rollup(staging.attach_product(accounts, self.mapping), [*audience.K, "campaign"])
+            # All that follows is per user, month and product, so the rows move only once.
+            sent = staging.attach_product(accounts, self.mapping).repartition(*audience.K)
+            rollup = audience.merged_rollup(sent, [*audience.K, "campaign"])
             audience.segmented_rollup(rollup, days).write.parquet(scratch)
             marts = compute_marts(self.spark.read.parquet(scratch))
             out.update({name: df for name, df in marts.items() if name in self.outputs})

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlens.functions import strict_date
 from sendlens.plans.refresh import MonthRefresher
 from sendlens.sources import readers, schemas, workspace
 from sendlens.sources.store import Commit, Store
@@ -30,21 +29,20 @@ def published_versions(store: Store) -> dict[dt.date, Commit]:
 def publish_versions(messages: DataFrame, mapping: DataFrame, activity: DataFrame, store_dir: str) -> dict[dt.date, Commit]:
     """Publish the version of every month in which messages were exported, unless it is there already.
 
-    A version holds the marts of all messages exported, and all activity dated, up to its day. Each
-    month's rows are read once: they are added to the totals behind the version before, and only the
-    months that they touch are computed again.
+    A version holds the marts of all messages exported, and all activity dated, up to its day. Both
+    logs are read once for all new versions together, and in each version only the months that its
+    rows touch are computed again.
     """
     refresher = MonthRefresher(messages.sparkSession, store_dir, mapping)
     done = published_versions(refresher.store)
-    exported = F.col("dispatch_date").cast("date")
-    day = strict_date("activity_date", activity.schema["activity_date"].dataType)
-    month_ends = messages.select(F.last_day(exported).alias("day")).where("day is not null").distinct()
-    before = None
-    for version in sorted(row.day for row in month_ends.collect()):  # one per calendar month
-        if version not in done:
-            dated = day <= version if before is None else (day > before) & (day <= version)
-            refresher.add(messages.where(F.last_day(exported) == version), activity.where(dated), int(version.strftime("%Y%m%d")))
-        before = version
+    month_end = F.last_day(F.col("dispatch_date").cast("date"))
+    month_ends = messages.select(month_end.alias("day")).where("day is not null").distinct()
+    days = sorted(row.day for row in month_ends.collect())  # one per calendar month
+    if days and days[-1] > max(done, default=dt.date.min):
+        number = {day: F.lit(int(day.strftime("%Y%m%d"))) for day in days}
+        exported = F.coalesce(*(F.when(month_end == day, number[day]) for day in days))
+        dated = F.coalesce(*(F.when(F.col("activity_date") <= day, number[day]) for day in days))
+        refresher.add_in_turn(messages, activity, exported, dated)
     return published_versions(refresher.store)
 
 

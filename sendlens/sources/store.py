@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,9 +29,9 @@ from sendlens.sources import workspace
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL key
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
-    """Gather the rows of each ``month``, so that small months take one file and large ones a few."""
-    return rows.hint("rebalance", "month")
+def in_few_files(rows: DataFrame, *keys: str) -> DataFrame:
+    """Gather the rows of each ``month`` (and further keys), so that small months take one file and large ones a few."""
+    return rows.hint("rebalance", *keys, "month")
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,19 @@ class Store:
         ``by_month`` keeps them in a folder per value of ``month``, so that months can be
         replaced one by one and readers skip those they do not need.
         """
+        return Table(rows.schema.jsonValue(), self._write(name, rows, ["month"] if by_month else []))
+
+    def write_batches(self, name: str, rows: DataFrame) -> dict[int, Table]:
+        """:meth:`write` by month for many commits at once: a table per value of ``batch``."""
+        schema, out = rows.drop("batch").schema.jsonValue(), {}
+        for folder in self._write(name, rows, ["batch", "month"]):
+            batch = int(folder.path.split("/batch=")[1].split("/")[0])
+            out.setdefault(batch, Table(schema, [])).folders.append(folder)
+        return out
+
+    def _write(self, name: str, rows: DataFrame, keys: list[str]) -> list[Folder]:
         path = f"{name}/version=v{uuid.uuid4().hex[:16]}"
-        writer = rows.write.partitionBy("month") if by_month else rows.write
+        writer = rows.write.partitionBy(*keys) if keys else rows.write
         try:
             writer.parquet(f"{self.root}/{path}")
         except Exception:
@@ -111,11 +123,10 @@ class Store:
             folder, _, part = file.rpartition("/")
             if not part.startswith(("_", ".")):
                 found.setdefault(folder, []).append(size)
-        folders = [
-            Folder(f"{path}/{folder}".rstrip("/"), folder.removeprefix("month=") if by_month else None, len(s), sum(s))
+        return [
+            Folder(f"{path}/{folder}".rstrip("/"), folder.rpartition("month=")[2] if keys else None, len(s), sum(s))
             for folder, s in sorted(found.items())
         ]
-        return Table(rows.schema.jsonValue(), folders)
 
     def write_all(self, tables: dict[str, DataFrame], by_month: bool = False) -> dict[str, Table]:
         """:meth:`write` for several tables at once; small ones leave cores idle when written in turn."""
@@ -145,9 +156,11 @@ class Store:
         schema = schema or T.StructType.fromJson(table.schema)
         if table is None or not table.folders:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{f.path}" for f in table.folders]
+        paths: dict[int, list[str]] = {}  # by depth: one read takes only folders with the same keys
+        for folder in table.folders:
+            paths.setdefault(folder.path.count("/"), []).append(f"{self.root}/{folder.path}")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*paths).select(*schema.fieldNames())
+        return reduce(DataFrame.unionByName, (reader.parquet(*p).select(*schema.fieldNames()) for p in paths.values()))
 
     def unused_since(self, number: int) -> list[str]:
         """Folders that only commits before ``number`` name."""

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sendlens.operators import risk
+from sendlens.operators import risk, staging
 from sendlens.plans import jobs, message_store, outcomes, reach, versions
 from sendlens.plans.refresh import MOST_PARTS, MonthRefresher
 from sendlens.sources import readers, schemas
@@ -56,6 +56,30 @@ def test_each_version_holds_what_was_known_then(spark, tables, tmp_path):
     assert store.numbers()[-1] == number
 
 
+def test_all_versions_come_from_one_pass_over_each_log(spark, tables, tmp_path, monkeypatch):
+    passes = []
+    for name in ("stage_messages", "stage_activity"):
+        stage = getattr(staging, name)
+        monkeypatch.setattr(staging, name, lambda raw, name=name, stage=stage: passes.append(name) or stage(raw))
+    changes = versions.publish_mart_versions(spark, tables, str(tmp_path / "versions")).collect()
+    assert len({row.version for row in changes}) == 3
+    assert sorted(passes) == ["stage_activity", "stage_messages"]
+
+
+def test_new_versions_continue_a_store_that_took_single_batches(spark, tables, tmp_path):
+    log, used = readers.read_message_log(spark, tables), readers.read_user_activity(spark, tables)
+    mapping, first = readers.read_account_products(spark, tables), dt.date(2025, 1, 31)
+    continued, whole = Store(spark, str(tmp_path / "continued")), Store(spark, str(tmp_path / "whole"))
+    early = log.where(F.col("dispatch_date") <= first), used.where(F.to_date("activity_date") <= first)
+    MonthRefresher(spark, continued.root, mapping).add(*early, 20250131)
+    found = versions.publish_versions(log, mapping, used, continued.root)
+    expected = versions.publish_versions(log, mapping, used, whole.root)
+    assert len(found) == 3 and found.keys() == expected.keys()
+    for version in found:
+        for name in schemas.MART_NAMES:
+            assert_same_rows(continued.read(name, found[version]).collect(), whole.read(name, expected[version]).collect())
+
+
 def test_landed_messages_stay_whole_in_few_files(spark, tables, tmp_path):
     store, log = Store(spark, str(tmp_path / "store")), readers.read_message_log(spark, tables)
     expected = jobs.inputs.staged_messages(spark, tables).withColumn("month", F.trunc(F.to_date("dispatched_at"), "month"))
